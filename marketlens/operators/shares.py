@@ -1,0 +1,43 @@
+"""Shares of a total, as exact rounded percentages."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from marketlens.functions.numeric import pct
+
+
+def share_of_total(df: DataFrame, value: str, out_col: str, scale: int = 2,
+                   within: Sequence[str] = (), value_scale: int = 0,
+                   dtype: DecimalType | None = None) -> DataFrame:
+    """``100 * value / total`` where the total runs over the whole frame or over
+    each ``within`` group; NULL when the total is zero.
+
+    The grand total is a one-row aggregate broadcast back to every row, and a
+    group total is an aggregate joined back on the group keys, so neither
+    needs a single-partition window however large the frame is.
+    """
+    total_col = f"_{out_col}_total"
+    if within:
+        totals = df.groupBy(*within).agg(F.sum(value).alias(total_col))
+        joined = df.join(totals, list(within), "left") if all(
+            isinstance(w, str) for w in within) else df.join(totals, list(within))
+    else:
+        totals = df.agg(F.sum(value).alias(total_col))
+        joined = df.crossJoin(F.broadcast(totals))
+    return joined.withColumn(out_col, pct(F.col(value), F.col(total_col), scale, value_scale,
+                                          value_scale, dtype)).drop(total_col)
+
+
+def share_in_window(df: DataFrame, value: str, out_col: str, scale: int = 2,
+                    within: Sequence[str] = (), value_scale: int = 0,
+                    dtype: DecimalType | None = None) -> DataFrame:
+    """The same share computed with a window; for frames of a bounded size
+    (one row per band, state or category), where it saves a join."""
+    w = Window.partitionBy(*within) if within else Window.partitionBy()
+    return df.withColumn(out_col, pct(F.col(value), F.sum(value).over(w), scale, value_scale,
+                                      value_scale, dtype))
