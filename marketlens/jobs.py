@@ -21,26 +21,27 @@ from marketlens.sources.tables import ShopTables, load_tables
 
 Plan = Callable[[ShopTables], DataFrame]
 
-# The ten core reports with their sort order, run by the report suite.
-CORE_REPORTS: dict[str, tuple[Plan, tuple]] = {
-    "monthly_revenue": (revenue.monthly_revenue, ("month",)),
-    "cohort_retention": (retention.cohort_retention, ("cohort_month", "period_number")),
+# The ten core reports with their sort order (built lazily, as columns need
+# an active session), run by the report suite.
+CORE_REPORTS: dict[str, tuple[Plan, Callable[[], tuple]]] = {
+    "monthly_revenue": (revenue.monthly_revenue, lambda: ("month",)),
+    "cohort_retention": (retention.cohort_retention, lambda: ("cohort_month", "period_number")),
     "rfm_segments": (customer_value.rfm_segments,
-                     (F.col("total_score").desc(), F.col("customer_unique_id"))),
+                     lambda: (F.col("total_score").desc(), F.col("customer_unique_id"))),
     "category_quadrants": (catalog.category_quadrants,
-                           (F.col("total_revenue").desc_nulls_last(), F.col("category"))),
+                           lambda: (F.col("total_revenue").desc_nulls_last(), F.col("category"))),
     "delivery_impact": (delivery.delivery_impact,
-                        (F.col("avg_review_score").desc_nulls_last(), F.col("delivery_bucket"))),
+                        lambda: (F.col("avg_review_score").desc_nulls_last(), F.col("delivery_bucket"))),
     "lifetime_value_tiers": (customer_value.lifetime_value_tiers,
-                             (customer_value.quartile_of_label(F.col("clv_segment")).desc(),)),
-    "repeat_funnel": (retention.repeat_funnel, ("order_number",)),
+                             lambda: (customer_value.quartile_of_label(F.col("clv_segment")).desc(),)),
+    "repeat_funnel": (retention.repeat_funnel, lambda: ("order_number",)),
     "seller_scorecard": (sellers.seller_scorecard,
-                         (F.col("total_revenue").desc(), F.col("seller_id"))),
+                         lambda: (F.col("total_revenue").desc(), F.col("seller_id"))),
     "state_scorecard": (geography.state_scorecard,
-                        (F.col("revenue").desc_nulls_last(), F.col("state"))),
+                        lambda: (F.col("revenue").desc_nulls_last(), F.col("state"))),
     "payment_mix": (payments.payment_mix,
-                    (F.col("payment_type").asc_nulls_last(),
-                     F.col("avg_payment_value").desc_nulls_last(), F.col("instalment_band"))),
+                    lambda: (F.col("payment_type").asc_nulls_last(),
+                             F.col("avg_payment_value").desc_nulls_last(), F.col("instalment_band"))),
 }
 
 
@@ -48,9 +49,9 @@ def _tables(spark: SparkSession, source_dir: str) -> ShopTables:
     return load_tables(spark, source_dir)
 
 
-def _published(name: str, plan: Plan, sort: tuple) -> Callable[[SparkSession, str], DataFrame]:
+def _published(name: str, plan: Plan, sort: Callable[[], tuple]) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return sinks.publish_table(plan(_tables(spark, source_dir)), name, sort=sort)
+        return sinks.publish_table(plan(_tables(spark, source_dir)), name, sort=sort())
     job.__name__ = name
     job.__doc__ = f"Run ``{name}`` over the tables in ``source_dir`` and keep it as a table.\n\n" + (
         plan.__doc__ or "")
@@ -64,7 +65,7 @@ category_quadrants = _published("category_quadrants", *CORE_REPORTS["category_qu
 delivery_impact = _published("delivery_impact", *CORE_REPORTS["delivery_impact"])
 delivery_impact_split_late = _published(
     "delivery_impact_split_late", delivery.delivery_impact_split_late,
-    (F.col("avg_review_score").desc_nulls_last(), F.col("delivery_bucket")))
+    lambda: (F.col("avg_review_score").desc_nulls_last(), F.col("delivery_bucket")))
 lifetime_value_tiers = _published("lifetime_value_tiers", *CORE_REPORTS["lifetime_value_tiers"])
 repeat_funnel = _published("repeat_funnel", *CORE_REPORTS["repeat_funnel"])
 seller_scorecard = _published("seller_scorecard", *CORE_REPORTS["seller_scorecard"])
@@ -174,8 +175,8 @@ def export_report(spark: SparkSession, source_dir: str, folder: str | None = Non
     plan, sort = CORE_REPORTS[report]
     df = plan(_tables(spark, source_dir))
     target = _job_folder(spark, f"export/{report}_{fmt}", folder)
-    sinks.export_frame(df, target, fmt, sort)
-    return sinks.read_export(spark, target, df.schema, fmt).orderBy(*sort)
+    sinks.export_frame(df, target, fmt, sort())
+    return sinks.read_export(spark, target, df.schema, fmt).orderBy(*sort())
 
 
 def run_report_suite(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -194,6 +195,6 @@ def run_report_suite(spark: SparkSession, source_dir: str, out_dir: str | None =
         folder = f"{root}/{name}"
         rows = sinks.completed_rows(spark, folder)
         if rows is None:
-            rows = sinks.publish_complete(plan(t).orderBy(*sort), folder, {"report": name})
+            rows = sinks.publish_complete(plan(t).orderBy(*sort()), folder, {"report": name})
         counts.append((name, rows))
     return spark.createDataFrame(counts, "report string, rows bigint")
