@@ -85,6 +85,8 @@ preview_report = _plain(revenue.preview_report)
 weekly_revenue_growth = _plain(revenue.weekly_revenue_growth)
 customer_cohorts = _plain(retention.customer_cohorts)
 seller_cohort_retention = _plain(retention.seller_cohort_retention)
+order_sequence = _plain(retention.order_sequence)
+time_to_second_order = _plain(retention.time_to_second_order)
 rfm_metrics = _plain(customer_value.rfm_metrics)
 rfm_segment_summary = _plain(customer_value.rfm_segment_summary)
 customer_lifetime = _plain(customer_value.customer_lifetime)

@@ -141,6 +141,21 @@ def _boundaries(rows: list[tuple], keys: Sequence[SortKey], ranges: int) -> list
     return bounds
 
 
+def assign_ranges(src: DataFrame, keys: Sequence[SortKey], range_col: str,
+                  rows_per_range: int = 2_000_000, max_ranges: int = 256,
+                  per_range_sample: int = 64, seed: int = 17) -> tuple[DataFrame, int]:
+    """Add ``range_col``: the index of the contiguous slice of the order of
+    ``keys`` that holds each row, from literal boundaries taken from a bounded
+    sample. ``src`` should be materialised; returns the frame and its count."""
+    n = src.count()
+    ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
+    bounds: list[tuple] = []
+    if ranges > 1:
+        rows = _sample(src, [k.column for k in keys], n, ranges, per_range_sample, seed)
+        bounds = _boundaries(rows, keys, ranges)
+    return src.withColumn(range_col, _range_expr(keys, bounds) if bounds else F.lit(0)), n
+
+
 @dataclass(frozen=True)
 class PositionSpec:
     """Output column, ordering and optional weight of one global numbering."""

@@ -10,6 +10,7 @@ from marketlens.functions.numeric import pct
 from marketlens.functions.time import month_start
 from marketlens.operators.cohorts import cohort_activity, retention_rates
 from marketlens.operators.facts import delivered_orders, with_person
+from marketlens.operators.sequence import days_since_previous, sequence_events
 from marketlens.sources.tables import ShopTables
 
 
@@ -85,3 +86,39 @@ def seller_cohort_retention(t: ShopTables) -> DataFrame:
     return retention_rates(activity, "active_sellers").select(
         "cohort_month", F.col("period_number").cast("int"), F.col("active_sellers").cast("long"),
         F.col("cohort_size").cast("long"), "retention_pct").orderBy("cohort_month", "period_number")
+
+
+def order_sequence(t: ShopTables) -> DataFrame:
+    """Each person's delivered orders numbered in time order (ties by order
+    id), with whole days since the person's previous delivered order.
+
+    Numbering uses :func:`sequence_events`, which splits a very busy person
+    across tasks instead of sending all their orders to one.
+    """
+    seq = sequence_events(person_purchases(t), "customer_unique_id", "order_purchase_timestamp",
+                          "order_id", number_col="order_number", prev_col="_prev")
+    return days_since_previous(seq, "order_purchase_timestamp", "_prev").select(
+        "customer_unique_id", "order_id", "order_purchase_timestamp", "order_number",
+        "days_since_previous")
+
+
+def time_to_second_order(t: ShopTables) -> DataFrame:
+    """Per first-purchase month: persons, repeat buyers, their share and the
+    interpolated median of whole days from first to second order.
+
+    The median's aggregate keeps one counter per distinct day value, which is
+    bounded by the calendar, so even a very large cohort fits one task.
+    """
+    seq = order_sequence(t).filter(F.col("order_number") <= 2)
+    per_person = seq.groupBy("customer_unique_id").agg(
+        F.min(F.when(F.col("order_number") == 1, F.col("order_purchase_timestamp"))).alias("first"),
+        F.max(F.when(F.col("order_number") == 2, F.col("days_since_previous"))).alias("d2"))
+    out = per_person.groupBy(month_start(F.col("first")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).cast("long").alias("cohort_size"),
+        F.count("d2").cast("long").alias("repeat_buyers"),
+        F.percentile(F.col("d2"), 0.5).alias("_median"))
+    return out.select(
+        "cohort_month", "cohort_size", "repeat_buyers",
+        pct(F.col("repeat_buyers"), F.col("cohort_size"), 2, dtype=DecimalType(5, 2)).alias("repeat_pct"),
+        F.round(F.col("_median"), 1).cast(DecimalType(8, 1)).alias("median_days_to_second"),
+    ).orderBy("cohort_month")
