@@ -181,6 +181,14 @@ def export_report(spark: SparkSession, source_dir: str, folder: str | None = Non
     return sinks.read_export(spark, target, df.schema, fmt).orderBy(*sort())
 
 
+def load_source_tables(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    """Load the eight raw tables (Parquet or CSV) into typed Parquet tables
+    under ``target_dir`` and report rows and declared columns per table."""
+    from marketlens.sources.loading import load_source_tables as load
+    return load(spark, source_dir, _job_folder(spark, "tables", target_dir), fmt)
+
+
 def run_report_suite(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the ten core reports once each into ``<out_dir>/<report>``.
 

@@ -3,6 +3,8 @@ materialisation that cuts lineage in the cluster's checkpoint folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,13 +57,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a DataFrame that reads the stored result.
 
-    With a checkpoint folder configured the rows are written there, which
-    survives lost executors and cuts the lineage. Without one the rows are
+    With a checkpoint folder configured the rows are written there as a
+    Parquet table in a folder of their own and read back: one computation,
+    columnar storage that later scans prune, no lineage to replay, and
+    nothing lost with an executor. Without a checkpoint folder the rows are
     persisted in memory and on disk; every caller feeds a deterministic plan,
     so a lost block is recomputed to the same rows.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        path = f"{folder.rstrip('/')}/marketlens-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored

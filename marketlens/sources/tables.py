@@ -34,6 +34,31 @@ def bind_columns(df: DataFrame, schema: StructType, table: str = "") -> DataFram
                       for f in schema.fields])
 
 
+_FILE_SCHEMAS: dict[tuple[str, int, int], StructType] = {}
+
+
+def _parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet, reusing the schema found on an earlier read of the same
+    unchanged file (same length and modification time) so repeated jobs skip
+    the footer scan. Folders are always inspected afresh."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = None
+    try:
+        status = fs.getFileStatus(jpath)
+        if status.isFile():
+            key = (path, int(status.getLen()), int(status.getModificationTime()))
+    except Exception:
+        key = None
+    if key is not None and key in _FILE_SCHEMAS:
+        return spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    if key is not None:
+        _FILE_SCHEMAS[key] = df.schema
+    return df
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                table: str = "") -> DataFrame:
     """Read one table at ``path`` in ``fmt`` (parquet or csv) and bind it to ``schema``.
@@ -43,7 +68,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     empty number or time becomes NULL rather than shifting columns.
     """
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
+        raw = _parquet(spark, path)
     elif fmt == "csv":
         raw = (spark.read.option("header", True).option("multiLine", True)
                .option("escape", '"').option("inferSchema", False)
