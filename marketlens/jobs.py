@@ -208,3 +208,27 @@ def run_report_suite(spark: SparkSession, source_dir: str, out_dir: str | None =
             rows = sinks.publish_complete(plan(t).orderBy(*sort()), folder, {"report": name})
         counts.append((name, rows))
     return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+def streaming_daily_revenue(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Daily delivered item revenue maintained from the item table read as a stream."""
+    from marketlens.streaming import reports as streams
+    return streams.daily_revenue(spark, source_dir, folder)
+
+
+def streaming_review_scores_by_day(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Daily review counts and mean score maintained from the review table read as a stream."""
+    from marketlens.streaming import reports as streams
+    return streams.review_scores_by_day(spark, source_dir, folder)
+
+
+def streaming_new_persons_by_month(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Persons per first delivered purchase month maintained from the order table read as a stream."""
+    from marketlens.streaming import reports as streams
+    return streams.new_persons_by_month(spark, source_dir, folder)
+
+
+def streaming_hourly_orders(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Orders and item value per purchase hour maintained from the order table read as a stream."""
+    from marketlens.streaming import reports as streams
+    return streams.hourly_orders(spark, source_dir, folder)
