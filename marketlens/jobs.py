@@ -232,3 +232,34 @@ def streaming_hourly_orders(spark: SparkSession, source_dir: str, folder: str |
     """Orders and item value per purchase hour maintained from the order table read as a stream."""
     from marketlens.streaming import reports as streams
     return streams.hourly_orders(spark, source_dir, folder)
+
+
+def rfm_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons clustered by k-means on scaled recency, frequency and spend."""
+    from marketlens.plans import models
+    return models.rfm_kmeans_segments(_tables(spark, source_dir))
+
+
+def low_review_classifier(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Probability of a low review per delivered order; the model is saved under ``model_dir``."""
+    from marketlens.plans import models
+    return models.low_review_classifier(_tables(spark, source_dir),
+                                        _job_folder(spark, "models/low_review_classifier", model_dir))
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-month item demand forecast per category."""
+    from marketlens.plans import models
+    return models.category_demand_forecast(_tables(spark, source_dir))
+
+
+def repurchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of another delivered order within 90 days of each person's latest."""
+    from marketlens.plans import models
+    return models.repurchase_propensity(_tables(spark, source_dir))
+
+
+def review_text_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review scores predicted from review text."""
+    from marketlens.plans import models
+    return models.review_text_score_model(_tables(spark, source_dir))
