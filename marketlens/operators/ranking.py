@@ -177,6 +177,16 @@ def add_positions_multi(df: DataFrame, specs: Sequence[PositionSpec],
     src = df if materialized else materialize(df)
     n = src.count()
     ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
+    if ranges == 1:
+        # The counted input fits one range: a single ordered window gives the
+        # same numbers with fewer stages.
+        out = src
+        for spec in specs:
+            w = Window.orderBy(*[k.order() for k in spec.keys])
+            value = (F.sum(spec.weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                     if spec.weight else F.row_number().over(w))
+            out = out.withColumn(spec.column, value)
+        return out, n
     columns: list[str] = []
     for spec in specs:
         for key in spec.keys:
@@ -262,8 +272,25 @@ def add_value_ranks(df: DataFrame, value: str, descending: bool = True,
     The distinct values and their counts are numbered once and joined back
     on the value (NULL-safe).
     """
-    hist = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")))
     key = SortKey(value, not descending, nulls_first)
+    n = df.count()
+    if n <= options.get("rows_per_range", 2_000_000):
+        # Small enough (by count) for one ordered window per rank.
+        nulls_lowest = key.nulls_lead != descending
+        lowest_first = Window.orderBy(F.col(value).asc_nulls_first() if nulls_lowest
+                                      else F.col(value).asc_nulls_last())
+        ordered = Window.orderBy(key.order())
+        out = df
+        if rank_col:
+            out = out.withColumn(rank_col, F.rank().over(ordered).cast("long"))
+        if dense_col:
+            out = out.withColumn(dense_col, F.dense_rank().over(ordered).cast("long"))
+        if lower_col:
+            out = out.withColumn(lower_col, (F.rank().over(lowest_first) - 1).cast("long"))
+        if rows_col:
+            out = out.withColumn(rows_col, F.lit(n).cast("long"))
+        return out
+    hist = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")))
     ranked, _ = add_positions_multi(
         hist, [PositionSpec("_cum", (key,), "_cnt"), PositionSpec("_dense", (key,))],
         materialized=True, **options)
@@ -301,6 +328,6 @@ def exact_percentile(df: DataFrame, value: str, fraction: float, out_col: str) -
         F.col(value).cast("double").alias("_lo"), h.alias("_h"), lo_pos.alias("_lo_pos"))
     hi = with_n.filter((start <= hi_pos) & (F.col("_cum") >= hi_pos)).select(
         F.col(value).cast("double").alias("_hi"))
-    result = lo.crossJoin(hi).select((F.col("_lo") + (F.col("_h") - F.col("_lo_pos")) * (F.col("_hi") - F.col("_lo")))
+    result = lo.crossJoin(F.broadcast(hi)).select((F.col("_lo") + (F.col("_h") - F.col("_lo_pos")) * (F.col("_hi") - F.col("_lo")))
                     .alias(out_col))
-    return df.sparkSession.range(1).join(result, how="left").select(out_col)
+    return df.sparkSession.range(1).join(F.broadcast(result), how="left").select(out_col)

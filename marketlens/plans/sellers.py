@@ -97,7 +97,7 @@ def seller_quadrants(t: ShopTables, min_orders: int = 20) -> DataFrame:
     kept = materialize(seller_metrics(t).filter(F.col("total_orders") >= min_orders)
                        .select("seller_id", "total_revenue", "avg_review_score"))
     med = (exact_percentile(kept, "total_revenue", 0.5, "med_rev")
-           .crossJoin(exact_percentile(kept, "avg_review_score", 0.5, "med_sat")))
+           .crossJoin(F.broadcast(exact_percentile(kept, "avg_review_score", 0.5, "med_sat"))))
     return (kept.crossJoin(F.broadcast(med))
             .withColumn("quadrant", quadrant_label("total_revenue", "avg_review_score", "med_rev", "med_sat"))
             .select("seller_id", "total_revenue", "avg_review_score", "med_rev", "med_sat", "quadrant"))

@@ -16,6 +16,7 @@ from marketlens.operators.ranking import (add_positions, add_tiles, add_value_ra
 from marketlens.operators.sequence import sequence_events
 
 SMALL_RANGES = {"rows_per_range": 97, "per_range_sample": 40}
+PATHS = [pytest.param(SMALL_RANGES, id="ranges"), pytest.param({}, id="one-window")]
 
 
 @pytest.fixture(scope="module")
@@ -34,12 +35,13 @@ def _by_id(df, *cols):
     return {r["pid"]: tuple(r[c] for c in cols) for r in df.collect()}
 
 
+@pytest.mark.parametrize("options", PATHS)
 @pytest.mark.parametrize("tiles", [4, 5, 10, 7])
-def test_tiles_equal_ntile(metrics, tiles):
+def test_tiles_equal_ntile(metrics, tiles, options):
     specs = [("t_f", tiles, [asc("freq"), asc("pid")]),
              ("t_m", tiles, [asc("money", nulls_first=True), asc("pid")]),
              ("t_r", tiles, [desc("rec"), asc("pid")])]
-    got = _by_id(add_tiles(metrics, specs, **SMALL_RANGES), "t_f", "t_m", "t_r")
+    got = _by_id(add_tiles(metrics, specs, **options), "t_f", "t_m", "t_r")
     want = _by_id(metrics.select(
         "pid",
         F.ntile(tiles).over(Window.orderBy(F.col("freq").asc(), "pid")).alias("t_f"),
@@ -61,10 +63,11 @@ def test_seven_in_five_tiles(spark):
     assert got == [1, 1, 2, 2, 3, 4, 5]
 
 
-def test_positions_and_running_sum(metrics):
+@pytest.mark.parametrize("options", PATHS)
+def test_positions_and_running_sum(metrics, options):
     keys = [desc("money", nulls_first=False), asc("pid")]
-    pos, n = add_positions(metrics, keys, "pos", **SMALL_RANGES)
-    cum, _ = add_positions(metrics, keys, "cum", weight="freq", **SMALL_RANGES)
+    pos, n = add_positions(metrics, keys, "pos", **options)
+    cum, _ = add_positions(metrics, keys, "cum", weight="freq", **options)
     w = Window.orderBy(F.col("money").desc_nulls_last(), "pid")
     want = _by_id(metrics.select("pid", F.row_number().over(w).alias("pos"),
                                  F.sum("freq").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum")),
@@ -74,10 +77,11 @@ def test_positions_and_running_sum(metrics):
     assert {k: (got_pos[k][0], got_cum[k][0]) for k in got_pos} == want
 
 
+@pytest.mark.parametrize("options", PATHS)
 @pytest.mark.parametrize("value,descending", [("freq", True), ("money", True), ("rec", False)])
-def test_value_ranks(metrics, value, descending):
+def test_value_ranks(metrics, value, descending, options):
     ranked = add_value_ranks(metrics, value, descending=descending, rank_col="rk", dense_col="dr",
-                             lower_col="lo", rows_col="n", **SMALL_RANGES)
+                             lower_col="lo", rows_col="n", **options)
     order = F.col(value).desc() if descending else F.col(value).asc()
     w = Window.orderBy(order)
     want = _by_id(metrics.select("pid", F.rank().over(w).alias("rk"), F.dense_rank().over(w).alias("dr"),
@@ -105,6 +109,21 @@ def test_exact_percentile_of_nothing(spark):
     assert exact_percentile(df, "v", 0.5, "p").collect()[0]["p"] is None
 
 
+@pytest.mark.parametrize("nulls_first", [True, False])
+@pytest.mark.parametrize("options", PATHS)
+def test_value_ranks_nulls_first_descending(metrics, options, nulls_first):
+    ranked = add_value_ranks(metrics, "money", descending=True, rank_col="rk", lower_col="lo",
+                             nulls_first=nulls_first, **options)
+    order = F.col("money").desc_nulls_first() if nulls_first else F.col("money").desc_nulls_last()
+    lowest = F.col("money").asc_nulls_last() if nulls_first else F.col("money").asc_nulls_first()
+    want = _by_id(metrics.select("pid", F.rank().over(Window.orderBy(order)).alias("rk"),
+                                 (F.rank().over(Window.orderBy(lowest)) - 1).alias("lo")), "rk", "lo")
+    present = {r["pid"] for r in metrics.filter(F.col("money").isNotNull()).select("pid").collect()}
+    got = _by_id(ranked, "rk", "lo")
+    assert {k: got[k] for k in present} == {k: want[k] for k in present}
+    assert {k: got[k][0] for k in got} == {k: want[k][0] for k in want}
+
+
 def test_sequence_with_a_hot_entity(spark):
     rng = random.Random(3)
     rows = []
