@@ -13,8 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans import (catalog, customer_value, delivery, geography, payments, quality,
-                              retention, revenue, sellers)
+from marketlens.plans import (catalog, customer_value, delivery, fulfilment, geography, payments,
+                              quality, retention, revenue, sellers)
 from marketlens.session import output_root
 from marketlens.sources import sinks
 from marketlens.sources.tables import ShopTables, load_tables
@@ -116,6 +116,9 @@ delivery_estimate_accuracy = _plain(delivery.delivery_estimate_accuracy)
 monthly_rating_profile = _plain(delivery.monthly_rating_profile)
 review_response_times = _plain(delivery.review_response_times)
 order_status_mix = _plain(quality.order_status_mix)
+fulfilment_latency_by_month = _plain(fulfilment.fulfilment_latency_by_month)
+seller_shipping_compliance = _plain(fulfilment.seller_shipping_compliance)
+freight_by_weight_band = _plain(fulfilment.freight_by_weight_band)
 basket_size_distribution = _plain(quality.basket_size_distribution)
 
 

@@ -689,7 +689,62 @@ SELECT cohort_month, CAST(n AS BIGINT) AS cohort_size, CAST(k AS BIGINT) AS repe
 FROM g ORDER BY cohort_month
 """
 
+FULFILMENT_LATENCY_BY_MONTH = f"""
+WITH o AS (SELECT {_month('order_purchase_timestamp')} AS month, order_approved_at,
+                  order_delivered_carrier_date AS carrier, order_delivered_customer_date AS delivered,
+                  epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp) AS us,
+                  {_days('order_delivered_carrier_date', 'order_approved_at')} AS hd
+           FROM shop_orders),
+g AS (SELECT month, COUNT(*) AS n, COUNT(order_approved_at) AS approved, SUM(us) AS su, COUNT(us) AS cu,
+             COUNT(carrier) AS carried, SUM(hd) AS sh, COUNT(hd) AS ch,
+             COUNT(*) FILTER (WHERE carrier IS NOT NULL AND delivered IS NOT NULL) AS cd FROM o GROUP BY 1)
+SELECT month, CAST(n AS BIGINT) AS orders, CAST(approved AS BIGINT) AS approved_orders,
+       CAST({_div('su', 'cu * 3600000000', 2)} AS DECIMAL(12,2)) AS avg_hours_to_approval,
+       CAST(carried AS BIGINT) AS carrier_orders, CAST({_div('sh', 'ch', 1)} AS DECIMAL(8,1)) AS avg_days_to_carrier,
+       CAST({_div('100 * cd', 'carried', 2)} AS DECIMAL(5,2)) AS carrier_delivered_pct
+FROM g ORDER BY month
+"""
+
+SELLER_SHIPPING_COMPLIANCE = f"""
+WITH rows AS (SELECT i.seller_id, i.order_id, o.order_delivered_carrier_date > i.shipping_limit_date AS late
+              FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+              WHERE {DELIVERED} AND o.order_delivered_carrier_date IS NOT NULL),
+po AS (SELECT seller_id, order_id, COUNT(*) AS items, COUNT(*) FILTER (WHERE late) AS late_items
+       FROM rows GROUP BY 1, 2),
+sc AS (SELECT order_id, SUM(review_score) AS ss, COUNT(review_score) AS c FROM order_reviews GROUP BY 1),
+j AS (SELECT po.*, sc.ss, sc.c FROM po LEFT JOIN sc ON po.order_id = sc.order_id),
+g AS (SELECT seller_id, SUM(items) AS items, SUM(late_items) AS late_items,
+             SUM(ss) FILTER (WHERE late_items > 0) AS ls, SUM(c) FILTER (WHERE late_items > 0) AS lc,
+             SUM(ss) FILTER (WHERE late_items = 0) AS os, SUM(c) FILTER (WHERE late_items = 0) AS oc
+      FROM j GROUP BY 1)
+SELECT seller_id, CAST(items AS BIGINT) AS items, CAST(late_items AS BIGINT) AS late_items,
+       CAST({_div('100 * late_items', 'items', 2)} AS DECIMAL(5,2)) AS late_item_pct,
+       CAST({_div('ls', 'lc', 2)} AS DECIMAL(5,2)) AS avg_score_late_orders,
+       CAST({_div('os', 'oc', 2)} AS DECIMAL(5,2)) AS avg_score_on_time_orders
+FROM g
+"""
+
+FREIGHT_BY_WEIGHT_BAND = f"""
+WITH rows AS (
+    SELECT CASE WHEN p.product_weight_g IS NULL THEN 'unknown'
+                WHEN p.product_weight_g < 500 THEN 'under 0.5 kg' WHEN p.product_weight_g < 2000 THEN '0.5-2 kg'
+                WHEN p.product_weight_g < 5000 THEN '2-5 kg' WHEN p.product_weight_g < 10000 THEN '5-10 kg'
+                ELSE '10 kg+' END AS band, i.price, i.freight_value
+    FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+    LEFT JOIN products p ON i.product_id = p.product_id WHERE {DELIVERED}),
+g AS (SELECT band, COUNT(*) AS n, SUM(price) AS sp, COUNT(price) AS cp, SUM(freight_value) AS sf,
+             COUNT(freight_value) AS cf, SUM(price) FILTER (WHERE freight_value IS NOT NULL) AS spf
+      FROM rows GROUP BY 1)
+SELECT band AS weight_band, CAST(n AS BIGINT) AS items, CAST({_div('sp', 'cp', 2, 2)} AS DECIMAL(18,2)) AS avg_price,
+       CAST({_div('sf', 'cf', 2, 2)} AS DECIMAL(18,2)) AS avg_freight,
+       CAST({_div('100 * sf', 'spf', 2, 2, 2)} AS DECIMAL(8,2)) AS freight_pct_of_price
+FROM g
+"""
+
 ORACLES: dict[str, str] = {
+    "fulfilment_latency_by_month": FULFILMENT_LATENCY_BY_MONTH,
+    "seller_shipping_compliance": SELLER_SHIPPING_COMPLIANCE,
+    "freight_by_weight_band": FREIGHT_BY_WEIGHT_BAND,
     "order_sequence": ORDER_SEQUENCE,
     "time_to_second_order": TIME_TO_SECOND_ORDER,
     "monthly_revenue": MONTHLY_REVENUE,
