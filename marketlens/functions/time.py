@@ -45,5 +45,6 @@ def month_offset(later_month: Column, earlier_month: Column) -> Column:
 
 
 def hour_start(ts: Column) -> Column:
-    """Start of the clock hour, still without zone."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """Start of the clock hour, still without zone: the time minus its
+    minutes and seconds, so no zone conversion is involved."""
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.second(ts).cast("decimal(8,6)"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from marketlens.functions.numeric import exact_mean
+from marketlens.functions.time import hour_start
 from marketlens.operators.facts import DELIVERED, item_value
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.tables import load_tables, table_path
@@ -113,8 +114,7 @@ def hourly_orders(spark: SparkSession, source_dir: str, folder: str | None = Non
     orders = read_stream(spark, table_path(source_dir, "shop_orders"), SCHEMAS["shop_orders"],
                          max_files_per_trigger)
     rows = orders.join(item_totals, "order_id", "left").select(
-        F.window(F.col("order_purchase_timestamp").cast("timestamp"), "1 hour").start
-        .cast("timestamp_ntz").alias("window_start"),
+        hour_start(F.col("order_purchase_timestamp")).alias("window_start"),
         (F.col("order_status") == DELIVERED).alias("delivered"),
         F.coalesce("order_value", F.lit(0)).alias("order_value"))
 
