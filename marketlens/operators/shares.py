@@ -24,8 +24,7 @@ def share_of_total(df: DataFrame, value: str, out_col: str, scale: int = 2,
     total_col = f"_{out_col}_total"
     if within:
         totals = df.groupBy(*within).agg(F.sum(value).alias(total_col))
-        joined = df.join(totals, list(within), "left") if all(
-            isinstance(w, str) for w in within) else df.join(totals, list(within))
+        joined = df.join(totals, list(within), "left")
     else:
         totals = df.agg(F.sum(value).alias(total_col))
         joined = df.crossJoin(F.broadcast(totals))

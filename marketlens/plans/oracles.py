@@ -34,30 +34,29 @@ def _month(ts: str) -> str:
 
 DELIVERED = "o.order_status = 'delivered'"
 
-MONTHLY_REVENUE = f"""
+def _revenue_by_period(grain: str, period: str, prev: str) -> str:
+    return f"""
 WITH lines AS (
     SELECT o.order_id, c.customer_unique_id AS person,
-           {_month('o.order_purchase_timestamp')} AS month, i.price + i.freight_value AS v
+           CAST(date_trunc('{grain}', o.order_purchase_timestamp) AS DATE) AS period, i.price + i.freight_value AS v
     FROM shop_orders o
     JOIN customers c ON o.customer_id = c.customer_id
     JOIN order_items i ON i.order_id = o.order_id
     WHERE {DELIVERED}),
-m AS (SELECT month, COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT person) AS customers,
-             SUM(v) AS revenue FROM lines GROUP BY month),
-g AS (SELECT *, LAG(revenue) OVER (ORDER BY month) AS prev,
-             SUM(revenue) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS run FROM m)
-SELECT month, CAST(orders AS BIGINT) AS orders, CAST(customers AS BIGINT) AS customers,
-       CAST(revenue AS DECIMAL(18,2)) AS revenue, CAST(prev AS DECIMAL(18,2)) AS prev_month_revenue,
+m AS (SELECT period, COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT person) AS customers,
+             SUM(v) AS revenue FROM lines GROUP BY period),
+g AS (SELECT *, LAG(revenue) OVER (ORDER BY period) AS prev,
+             SUM(revenue) OVER (ORDER BY period ROWS UNBOUNDED PRECEDING) AS run FROM m)
+SELECT period AS {period}, CAST(orders AS BIGINT) AS orders, CAST(customers AS BIGINT) AS customers,
+       CAST(revenue AS DECIMAL(18,2)) AS revenue, CAST(prev AS DECIMAL(18,2)) AS {prev},
        CAST({_div('100 * (revenue - prev)', 'prev', 1, 2, 2)} AS DECIMAL(12,1)) AS revenue_growth_pct,
        CAST(run AS DECIMAL(20,2)) AS running_total
-FROM g ORDER BY month
+FROM g ORDER BY period
 """
 
-WEEKLY_REVENUE_GROWTH = (MONTHLY_REVENUE
-                         .replace("date_trunc('month', o.order_purchase_timestamp)",
-                                  "date_trunc('week', o.order_purchase_timestamp)")
-                         .replace("month", "week_start")
-                         .replace("prev_week_start_revenue", "prev_week_revenue"))
+
+MONTHLY_REVENUE = _revenue_by_period("month", "month", "prev_month_revenue")
+WEEKLY_REVENUE_GROWTH = _revenue_by_period("week", "week_start", "prev_week_revenue")
 
 PREVIEW_REPORT = f"SELECT * FROM ({MONTHLY_REVENUE}) ORDER BY month LIMIT 5"
 
