@@ -35,22 +35,27 @@ def bind_columns(df: DataFrame, schema: StructType, table: str = "") -> DataFram
 
 
 _FILE_SCHEMAS: dict[tuple[str, int, int], StructType] = {}
+_BOUND_FRAMES: dict[tuple, DataFrame] = {}
 
 
-def _parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet, reusing the schema found on an earlier read of the same
-    unchanged file (same length and modification time) so repeated jobs skip
-    the footer scan. Folders are always inspected afresh."""
+def _file_key(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """(path, length, modification time) of a single file; None for folders
+    or paths that cannot be inspected."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    key = None
     try:
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         status = fs.getFileStatus(jpath)
-        if status.isFile():
-            key = (path, int(status.getLen()), int(status.getModificationTime()))
     except Exception:
-        key = None
+        return None
+    if not status.isFile():
+        return None
+    return (path, int(status.getLen()), int(status.getModificationTime()))
+
+
+def _parquet(spark: SparkSession, path: str, key: tuple[str, int, int] | None) -> DataFrame:
+    """Read Parquet, reusing the schema found on an earlier read of the same
+    unchanged file so repeated jobs skip the footer scan."""
     if key is not None and key in _FILE_SCHEMAS:
         return spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
     df = spark.read.parquet(path)
@@ -67,8 +72,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     allowed, and empty fields as NULL; the cast then types each column, so an
     empty number or time becomes NULL rather than shifting columns.
     """
+    key = _file_key(spark, path)
+    cache_key = None
+    if key is not None:
+        cache_key = (spark.sparkContext.applicationId, id(spark), key, fmt, schema.json())
+        if cache_key in _BOUND_FRAMES:
+            return _BOUND_FRAMES[cache_key]
     if fmt == "parquet":
-        raw = _parquet(spark, path)
+        raw = _parquet(spark, path, key)
     elif fmt == "csv":
         raw = (spark.read.option("header", True).option("multiLine", True)
                .option("escape", '"').option("inferSchema", False)
@@ -77,7 +88,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
                           for c in raw.columns])
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return bind_columns(raw, schema, table)
+    bound = bind_columns(raw, schema, table)
+    if cache_key is not None:
+        # The bound frame is a logical plan over one unchanged file; reusing
+        # it across jobs of the same session skips re-analysis.
+        _BOUND_FRAMES[cache_key] = bound
+    return bound
 
 
 class ShopTables:
