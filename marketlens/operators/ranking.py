@@ -146,9 +146,15 @@ def assign_ranges(src: DataFrame, keys: Sequence[SortKey], range_col: str,
                   per_range_sample: int = 64, seed: int = 17) -> tuple[DataFrame, int]:
     """Add ``range_col``: the index of the contiguous slice of the order of
     ``keys`` that holds each row, from literal boundaries taken from a bounded
-    sample. ``src`` should be materialised; returns the frame and its count."""
+    sample (or, past ``max_ranges`` slices, from Spark's range partitioner,
+    materialised). ``src`` should be materialised; returns the frame and its
+    count."""
     n = src.count()
-    ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
+    wanted = max(1, math.ceil(n / rows_per_range))
+    if wanted > max_ranges:
+        ranged = src.repartitionByRange(wanted, *[k.order() for k in keys])
+        return materialize(ranged.withColumn(range_col, F.spark_partition_id())), n
+    ranges = wanted
     bounds: list[tuple] = []
     if ranges > 1:
         rows = _sample(src, [k.column for k in keys], n, ranges, per_range_sample, seed)
@@ -172,11 +178,17 @@ def add_positions_multi(df: DataFrame, specs: Sequence[PositionSpec],
     """Add one global numbering per spec (see :func:`add_positions`).
 
     The input is materialised, counted and sampled once for all specs; each
-    spec then costs one shuffle by its ranges.
+    spec then costs one shuffle by its ranges. Up to ``max_ranges`` ranges
+    get literal boundaries; beyond that the rows are range-partitioned by
+    Spark into ``n / rows_per_range`` slices and the slice numbers are
+    materialised, so slices stay bounded however large the input grows.
     """
     src = df if materialized else materialize(df)
     n = src.count()
-    ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
+    wanted = max(1, math.ceil(n / rows_per_range))
+    if wanted > max_ranges:
+        return _positions_by_partitioner(src, specs, wanted), n
+    ranges = wanted
     if ranges == 1:
         # The counted input fits one range: a single ordered window gives the
         # same numbers with fewer stages.
@@ -218,6 +230,37 @@ def add_positions_multi(df: DataFrame, specs: Sequence[PositionSpec],
     return out, n
 
 
+def _offsets(ranged: DataFrame, range_col: str, amount: Column) -> DataFrame:
+    totals = ranged.groupBy(range_col).agg(F.sum(amount).alias("_range_total"))
+    return totals.select(
+        range_col,
+        F.coalesce(F.sum("_range_total").over(
+            Window.orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_range_start"))
+
+
+def _positions_by_partitioner(src: DataFrame, specs: Sequence[PositionSpec], slices: int) -> DataFrame:
+    """Numbering for inputs too large for literal boundaries: Spark's range
+    partitioner cuts the order into ``slices`` parts, the part number is
+    written once with the rows (the partitioner samples, so a second
+    evaluation could cut differently), and offsets per part are prefix sums
+    over at most ``slices`` rows."""
+    out = src
+    for i, spec in enumerate(specs):
+        range_col = f"{RANGE_COL}{i}"
+        order = [k.order() for k in spec.keys]
+        ranged = materialize(out.repartitionByRange(slices, *order)
+                             .withColumn(range_col, F.spark_partition_id()))
+        amount = F.col(spec.weight) if spec.weight else F.lit(1)
+        local = Window.partitionBy(range_col).orderBy(*order)
+        inside = (F.sum(amount).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                  if spec.weight else F.row_number().over(local))
+        out = (ranged.join(F.broadcast(_offsets(ranged, range_col, amount)), range_col)
+               .withColumn(spec.column, F.col("_range_start") + inside)
+               .drop(range_col, "_range_start"))
+    return out
+
+
 def add_positions(df: DataFrame, keys: Sequence[SortKey], position_col: str = "position",
                   weight: str | None = None, materialized: bool = False,
                   **options) -> tuple[DataFrame, int]:

@@ -16,7 +16,9 @@ from marketlens.operators.ranking import (add_positions, add_tiles, add_value_ra
 from marketlens.operators.sequence import sequence_events
 
 SMALL_RANGES = {"rows_per_range": 97, "per_range_sample": 40}
-PATHS = [pytest.param(SMALL_RANGES, id="ranges"), pytest.param({}, id="one-window")]
+PARTITIONER = {"rows_per_range": 97, "max_ranges": 4}
+PATHS = [pytest.param(SMALL_RANGES, id="ranges"), pytest.param({}, id="one-window"),
+         pytest.param(PARTITIONER, id="partitioner")]
 
 
 @pytest.fixture(scope="module")
@@ -124,7 +126,8 @@ def test_value_ranks_nulls_first_descending(metrics, options, nulls_first):
     assert {k: got[k][0] for k in got} == {k: want[k][0] for k in want}
 
 
-def test_sequence_with_a_hot_entity(spark):
+@pytest.mark.parametrize("options", [SMALL_RANGES, PARTITIONER], ids=["ranges", "partitioner"])
+def test_sequence_with_a_hot_entity(spark, options):
     rng = random.Random(3)
     rows = []
     for i in range(1200):
@@ -132,7 +135,7 @@ def test_sequence_with_a_hot_entity(spark):
         rows.append((who, f"o{i:05d}", rng.randint(0, 400)))
     df = spark.createDataFrame(rows, "who string, oid string, t int").withColumn(
         "ts", F.timestamp_seconds(F.col("t") * 3600).cast("timestamp_ntz"))
-    got = sequence_events(df, "who", "ts", "oid", "num", "prev", **SMALL_RANGES)
+    got = sequence_events(df, "who", "ts", "oid", "num", "prev", **options)
     w = Window.partitionBy("who").orderBy("ts", "oid")
     want = df.select("oid", F.row_number().over(w).alias("num"), F.lag("ts").over(w).alias("prev"))
     assert sorted(got.select("oid", "num", "prev").collect()) == sorted(want.collect())
