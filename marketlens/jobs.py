@@ -192,24 +192,35 @@ def load_source_tables(spark: SparkSession, source_dir: str, target_dir: str | N
     return load(spark, source_dir, _job_folder(spark, "tables", target_dir), fmt)
 
 
-def run_report_suite(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_report_suite(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                     parallel: int = 4) -> DataFrame:
     """Run the ten core reports once each into ``<out_dir>/<report>``.
 
-    The source tables are read once per run (each report plan reads only the
-    columns it needs from the same files). A report is published with a
-    completion marker after its rows are written; on a rerun, reports with a
-    marker are skipped, so a stopped suite resumes where it stopped. Returns
-    one row per report with the rows written.
+    The source tables are bound once per run and shared by all reports
+    (each report plan reads only the columns it needs). Up to ``parallel``
+    reports run at the same time from separate threads, so Spark overlaps
+    their jobs. A report is published with a completion marker after its
+    rows are written; on a rerun, reports with a marker are skipped, so a
+    stopped suite resumes where it stopped. Returns one row per report with
+    the rows written.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = _job_folder(spark, "report_suite", out_dir)
     t = _tables(spark, source_dir)
-    counts = []
-    for name, (plan, sort) in CORE_REPORTS.items():
+    for name in ("orders", "customers", "items", "reviews", "payments", "products", "translation"):
+        getattr(t, name)
+
+    def run(name: str) -> tuple[str, int]:
+        plan, sort = CORE_REPORTS[name]
         folder = f"{root}/{name}"
         rows = sinks.completed_rows(spark, folder)
         if rows is None:
             rows = sinks.publish_complete(plan(t).orderBy(*sort()), folder, {"report": name})
-        counts.append((name, rows))
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(run, CORE_REPORTS))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
