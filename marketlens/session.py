@@ -69,7 +69,7 @@ def materialize(df: DataFrame) -> DataFrame:
     if folder:
         path = f"{folder.rstrip('/')}/marketlens-{uuid.uuid4().hex}"
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored

@@ -73,7 +73,7 @@ def publish_table(df: DataFrame, name: str, root: str | None = None,
     spark = df.sparkSession
     path = f"{(root or output_root(spark)).rstrip('/')}/{name}"
     (df.orderBy(*sort) if sort else df).write.mode("overwrite").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
     back.createOrReplaceTempView(name)
     return back.orderBy(*sort) if sort else back
 
@@ -111,7 +111,7 @@ def publish_complete(df: DataFrame, folder: str, info: dict | None = None) -> in
     exists, so a stop mid-write never exposes a partial result."""
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(folder)
-    rows = spark.read.parquet(folder).count()
+    rows = spark.read.schema(df.schema).parquet(folder).count()
     write_text(spark, f"{folder}/{MARKER}", json.dumps({"rows": rows, **(info or {})}))
     return rows
 
