@@ -118,3 +118,12 @@ def test_quarantine_and_review_folders(spark, shop):
 def test_run_user_sql(spark, shop):
     out = jobs.run_user_sql(spark, shop.folder, "SELECT COUNT(*) AS n FROM order_items")
     assert out.first()["n"] == shop.items.count()
+
+
+def test_surplus_copies_in_chunks(spark):
+    from marketlens.plans.quality import _repeated_copies
+    # made-up rows: one row repeated 2,501 times, one twice, one once
+    rows = [("a", 1)] * 2501 + [("b", None)] * 2 + [("c", 3)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = _repeated_copies(df, chunk=100).groupBy("k", "v").count().collect()
+    assert sorted((r["k"], r["count"]) for r in got) == [("a", 2500), ("b", 1)]
