@@ -127,3 +127,24 @@ def test_surplus_copies_in_chunks(spark):
     df = spark.createDataFrame(rows, "k string, v int")
     got = _repeated_copies(df, chunk=100).groupBy("k", "v").count().collect()
     assert sorted((r["k"], r["count"]) for r in got) == [("a", 2500), ("b", 1)]
+
+
+def test_retention_funnel_and_tile_properties(shop):
+    retention_rows = retention_plan(shop)
+    assert all(r["retention_pct"] == 100 for r in retention_rows if r["period_number"] == 0)
+    assert all(r["retained_customers"] <= r["cohort_size"] for r in retention_rows)
+    from marketlens.plans.retention import repeat_funnel
+    counts = [r["customers_at_this_order"] for r in repeat_funnel(shop).collect()]
+    assert counts == sorted(counts, reverse=True)
+    scores = rfm_segments(shop)
+    for col in ("r_score", "f_score", "m_score"):
+        sizes = [r["n"] for r in scores.groupBy(col).agg(F.count(F.lit(1)).alias("n")).orderBy(col).collect()]
+        assert max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
+    from marketlens.plans.customer_value import lifetime_value_tiers
+    tiers_total = sum(r["segment_total_revenue"] for r in lifetime_value_tiers(shop).collect())
+    assert tiers_total == revenue.monthly_revenue(shop).collect()[-1]["running_total"]
+
+
+def retention_plan(shop):
+    from marketlens.plans.retention import cohort_retention
+    return cohort_retention(shop).collect()
