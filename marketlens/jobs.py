@@ -87,6 +87,7 @@ customer_cohorts = _plain(retention.customer_cohorts)
 seller_cohort_retention = _plain(retention.seller_cohort_retention)
 order_sequence = _plain(retention.order_sequence)
 time_to_second_order = _plain(retention.time_to_second_order)
+category_repeat_rate = _plain(retention.category_repeat_rate)
 rfm_metrics = _plain(customer_value.rfm_metrics)
 rfm_segment_summary = _plain(customer_value.rfm_segment_summary)
 customer_lifetime = _plain(customer_value.customer_lifetime)
@@ -115,6 +116,7 @@ review_score_by_delay_days = _plain(delivery.review_score_by_delay_days)
 delivery_estimate_accuracy = _plain(delivery.delivery_estimate_accuracy)
 monthly_rating_profile = _plain(delivery.monthly_rating_profile)
 review_response_times = _plain(delivery.review_response_times)
+review_response_by_state = _plain(delivery.review_response_by_state)
 order_status_mix = _plain(quality.order_status_mix)
 fulfilment_latency_by_month = _plain(fulfilment.fulfilment_latency_by_month)
 seller_shipping_compliance = _plain(fulfilment.seller_shipping_compliance)

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from marketlens.functions.numeric import exact_mean, pct
 from marketlens.functions.time import elapsed_seconds, month_start, whole_days
 from marketlens.operators.delivery import delivery_delays, rating_profile_aggs
-from marketlens.operators.facts import delivered_orders, review_stats
+from marketlens.operators.facts import delivered_orders, review_stats, with_person
 from marketlens.sources.tables import ShopTables
 
 
@@ -97,3 +97,19 @@ def review_response_times(t: ShopTables) -> DataFrame:
         exact_mean(F.sum(seconds), F.count(seconds) * 3600, 2, 6, DecimalType(12, 2)).alias("avg_response_hours"),
         pct(F.count_if(commented), F.count(F.lit(1)), 2, dtype=DecimalType(5, 2)).alias("with_comment_pct"))
     return out.orderBy("month")
+
+
+def review_response_by_state(t: ShopTables) -> DataFrame:
+    """Per customer state, for review rows of delivered orders (with a
+    delivery date and a customer record): reviews, whole days from delivery
+    to the survey, share answered within 24 hours and mean response hours."""
+    orders = with_person(delivered_orders(t, with_delivery_date=True).select(
+        "order_id", "customer_id", "order_delivered_customer_date"), t, "customer_state")
+    rows = t.reviews.join(orders, "order_id")
+    seconds = elapsed_seconds(F.col("review_answer_timestamp"), F.col("review_creation_date"))
+    survey_days = whole_days(F.col("review_creation_date"), F.col("order_delivered_customer_date"))
+    return rows.groupBy(F.col("customer_state").alias("state")).agg(
+        F.count(F.lit(1)).cast("long").alias("reviews"),
+        exact_mean(F.sum(survey_days), F.count(survey_days), 1, 0, DecimalType(8, 1)).alias("avg_days_to_survey"),
+        pct(F.count_if(seconds < 86400), F.count(F.lit(1)), 2, dtype=DecimalType(5, 2)).alias("answered_within_day_pct"),
+        exact_mean(F.sum(seconds), F.count(seconds) * 3600, 2, 6, DecimalType(12, 2)).alias("avg_response_hours"))

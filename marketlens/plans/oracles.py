@@ -740,7 +740,44 @@ SELECT band AS weight_band, CAST(n AS BIGINT) AS items, CAST({_div('sp', 'cp', 2
 FROM g
 """
 
+CATEGORY_REPEAT_RATE = f"""
+WITH s AS ({ORDER_SEQUENCE}),
+cats AS (SELECT DISTINCT i.order_id,
+                COALESCE(t.product_category_name_english, p.product_category_name, 'Unknown') AS category
+         FROM order_items i LEFT JOIN products p ON i.product_id = p.product_id
+         LEFT JOIN product_category_name_translation t ON p.product_category_name = t.product_category_name),
+f AS (SELECT s.customer_unique_id, c.category FROM s JOIN cats c ON s.order_id = c.order_id WHERE order_number = 1),
+r AS (SELECT DISTINCT customer_unique_id FROM s WHERE order_number = 2),
+sc AS (SELECT s.customer_unique_id, c.category FROM s JOIN cats c ON s.order_id = c.order_id WHERE order_number = 2),
+g AS (SELECT f.category, COUNT(*) AS n, COUNT(r.customer_unique_id) AS k, COUNT(sc.customer_unique_id) AS same
+      FROM f LEFT JOIN r ON f.customer_unique_id = r.customer_unique_id
+      LEFT JOIN sc ON f.customer_unique_id = sc.customer_unique_id AND f.category = sc.category
+      GROUP BY 1)
+SELECT category, CAST(n AS BIGINT) AS first_order_persons, CAST(k AS BIGINT) AS repeat_persons,
+       CAST(same AS BIGINT) AS same_category_persons,
+       CAST({_div('100 * same', 'k', 2)} AS DECIMAL(5,2)) AS same_category_pct
+FROM g
+"""
+
+REVIEW_RESPONSE_BY_STATE = f"""
+WITH rows AS (
+    SELECT c.customer_state AS state,
+           {_days('r.review_creation_date', 'o.order_delivered_customer_date')} AS sd,
+           epoch_us(r.review_answer_timestamp) - epoch_us(r.review_creation_date) AS us
+    FROM order_reviews r JOIN shop_orders o ON r.order_id = o.order_id
+    JOIN customers c ON o.customer_id = c.customer_id
+    WHERE {DELIVERED} AND o.order_delivered_customer_date IS NOT NULL),
+g AS (SELECT state, COUNT(*) AS n, SUM(sd) AS ss, COUNT(sd) AS sc,
+             COUNT(*) FILTER (WHERE us < 86400000000) AS quick, SUM(us) AS su, COUNT(us) AS cu FROM rows GROUP BY 1)
+SELECT state, CAST(n AS BIGINT) AS reviews, CAST({_div('ss', 'sc', 1)} AS DECIMAL(8,1)) AS avg_days_to_survey,
+       CAST({_div('100 * quick', 'n', 2)} AS DECIMAL(5,2)) AS answered_within_day_pct,
+       CAST({_div('su', 'cu * 3600000000', 2)} AS DECIMAL(12,2)) AS avg_response_hours
+FROM g
+"""
+
 ORACLES: dict[str, str] = {
+    "category_repeat_rate": CATEGORY_REPEAT_RATE,
+    "review_response_by_state": REVIEW_RESPONSE_BY_STATE,
     "fulfilment_latency_by_month": FULFILMENT_LATENCY_BY_MONTH,
     "seller_shipping_compliance": SELLER_SHIPPING_COMPLIANCE,
     "freight_by_weight_band": FREIGHT_BY_WEIGHT_BAND,

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from marketlens.functions.numeric import pct
 from marketlens.functions.time import month_start
 from marketlens.operators.cohorts import cohort_activity, retention_rates
-from marketlens.operators.facts import delivered_orders, with_person
+from marketlens.operators.facts import category_labels, delivered_orders, with_person
 from marketlens.operators.sequence import days_since_previous, sequence_events
 from marketlens.sources.tables import ShopTables
 
@@ -122,3 +122,32 @@ def time_to_second_order(t: ShopTables) -> DataFrame:
         pct(F.col("repeat_buyers"), F.col("cohort_size"), 2, dtype=DecimalType(5, 2)).alias("repeat_pct"),
         F.round(F.col("_median"), 1).cast(DecimalType(8, 1)).alias("median_days_to_second"),
     ).orderBy("cohort_month")
+
+
+def category_repeat_rate(t: ShopTables) -> DataFrame:
+    """Per category of a person's first delivered order: persons whose first
+    order holds the category, those of them with a second delivered order,
+    and those whose second order holds the same category again.
+
+    Orders are numbered per person with the skew-safe sequencing (ties by
+    order id); categories are display labels ('Unknown' without a product
+    row), counted once per order.
+    """
+    seq = sequence_events(person_purchases(t), "customer_unique_id", "order_purchase_timestamp",
+                          "order_id", number_col="n", prev_col="_prev").filter(F.col("n") <= 2)
+    labels = category_labels(t).select("product_id", "category")
+    cats = (t.items.select("order_id", "product_id").join(labels, "product_id", "left")
+            .select("order_id", F.coalesce("category", F.lit("Unknown")).alias("category")).distinct())
+    per_order = seq.select("customer_unique_id", "order_id", "n").join(cats, "order_id")
+    first = per_order.filter(F.col("n") == 1).select("customer_unique_id", "category")
+    second_persons = seq.filter(F.col("n") == 2).select("customer_unique_id")
+    second = per_order.filter(F.col("n") == 2).select("customer_unique_id", "category",
+                                                       F.lit(True).alias("again"))
+    rows = (first.join(second_persons.withColumn("repeat", F.lit(True)), "customer_unique_id", "left")
+            .join(second, ["customer_unique_id", "category"], "left"))
+    out = rows.groupBy("category").agg(
+        F.count(F.lit(1)).cast("long").alias("first_order_persons"),
+        F.count_if(F.col("repeat")).cast("long").alias("repeat_persons"),
+        F.count_if(F.col("again")).cast("long").alias("same_category_persons"))
+    return out.withColumn("same_category_pct", pct(F.col("same_category_persons"), F.col("repeat_persons"), 2,
+                                                   dtype=DecimalType(5, 2)))
