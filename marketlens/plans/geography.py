@@ -120,18 +120,25 @@ def customers_by_city(t: ShopTables) -> DataFrame:
 
     The key ignores case, accents and spacing. It is computed once per
     distinct stored spelling in a pandas UDF and joined back, so Python sees
-    each spelling once however many records share it.
+    each spelling once however many records share it. Spellings are counted
+    from the distinct (state, spelling) pairs, which leaves a single distinct
+    count (persons) over the customer rows.
     """
-    spellings = t.customers.select("customer_city").distinct().withColumn(
+    keys = t.customers.select("customer_city").distinct().withColumn(
         "city_key", name_key(F.col("customer_city")))
+    spellings = (t.customers.select("customer_state", "customer_city").distinct()
+                 .join(keys, "customer_city")
+                 .groupBy("customer_state", "city_key").agg(F.count(F.lit(1)).cast("long").alias("spellings")))
     orders = delivered_orders(t).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_orders"))
     rows = (t.customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-            .join(spellings, "customer_city").join(orders, "customer_id", "left"))
-    return rows.groupBy(F.col("customer_state").alias("state"), "city_key").agg(
+            .join(keys, "customer_city").join(orders, "customer_id", "left"))
+    per = rows.groupBy("customer_state", "city_key").agg(
         F.count(F.lit(1)).cast("long").alias("records"),
         F.count_distinct("customer_unique_id").cast("long").alias("persons"),
-        F.coalesce(F.sum("n_orders"), F.lit(0)).cast("long").alias("delivered_orders"),
-        F.count_distinct("customer_city").cast("long").alias("spellings"))
+        F.coalesce(F.sum("n_orders"), F.lit(0)).cast("long").alias("delivered_orders"))
+    return (per.join(spellings, ["customer_state", "city_key"])
+            .select(F.col("customer_state").alias("state"), "city_key", "records", "persons",
+                    "delivered_orders", "spellings"))
 
 
 def person_state_conflicts(t: ShopTables) -> DataFrame:

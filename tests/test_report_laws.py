@@ -148,3 +148,22 @@ def test_retention_funnel_and_tile_properties(shop):
 def retention_plan(shop):
     from marketlens.plans.retention import cohort_retention
     return cohort_retention(shop).collect()
+
+
+def test_customers_by_city_brute_force(shop):
+    customers = shop.customers.select("customer_id", "customer_unique_id", "customer_city",
+                                      "customer_state").collect()
+    delivered = {}
+    for r in shop.orders.filter(F.col("order_status") == "delivered").select("order_id", "customer_id").collect():
+        delivered.setdefault(r["customer_id"], set()).add(r["order_id"])
+    want: dict = {}
+    for c in customers:
+        key = (c["customer_state"], normalize_name(c["customer_city"]))
+        entry = want.setdefault(key, [0, set(), set(), set()])
+        entry[0] += 1
+        entry[1].add(c["customer_unique_id"])
+        entry[2] |= delivered.get(c["customer_id"], set())
+        entry[3].add(c["customer_city"])
+    got = {(r["state"], r["city_key"]): (r["records"], r["persons"], r["delivered_orders"], r["spellings"])
+           for r in geography.customers_by_city(shop).collect()}
+    assert got == {k: (v[0], len(v[1]), len(v[2]), len(v[3])) for k, v in want.items()}
