@@ -4,20 +4,24 @@
 task. The operators here produce the same numbers while the work stays spread
 over the cluster:
 
-1. The input is materialised once (it is read several times below).
-2. A bounded sample of the sort keys, extended by a unique tie-breaker,
-   yields literal range boundaries; a binary ``CASE`` tree assigns each row
-   its range, so one hot value (say, one purchase for most persons) is split
-   across ranges by the tie-breaker.
-3. Rows (or weights) are counted per range; a prefix sum over at most
-   ``max_ranges`` rows gives each range its starting offset, which is
-   broadcast back (its size is bounded by ``max_ranges``).
+1. The input is materialised once (it is read several times below) and
+   counted. An input that fits one range (``rows_per_range`` rows) is
+   numbered by one ordered window: its size is proven by the count.
+2. Otherwise a bounded sample of the sort keys, extended by a unique
+   tie-breaker, yields literal range boundaries; a binary ``CASE`` tree
+   assigns each row its range, so one hot value (say, one purchase for most
+   persons) is split across ranges by the tie-breaker. Past ``max_ranges``
+   ranges, Spark's range partitioner cuts the order instead and the range
+   numbers are materialised with the rows.
+3. Rows (or weights) are counted per range; a prefix sum over the ranges
+   gives each range its starting offset, which is broadcast back (one row
+   per range).
 4. Inside a range, a window partitioned by the range adds the local
    position or running sum to the offset.
 
-Because the boundaries are literals computed once, every later evaluation of
-the plan assigns the same ranges, so positions agree across branches and
-after recomputation.
+Because the ranges are fixed once (literal boundaries, or numbers stored
+with the rows), every later evaluation of the plan assigns the same ranges,
+so positions agree across branches and after recomputation.
 """
 
 from __future__ import annotations
@@ -27,7 +31,6 @@ import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,10 +69,18 @@ def desc(column: str, nulls_first: bool | None = None) -> SortKey:
     return SortKey(column, False, nulls_first)
 
 
+def _nan_last(value):
+    """Spark orders NaN above every other floating value; so does this key."""
+    if isinstance(value, float):
+        return (1, 0.0) if math.isnan(value) else (0, value)
+    return value
+
+
 def _compare(keys: Sequence[SortKey], a: tuple, b: tuple) -> int:
     for key, x, y in zip(keys, a, b):
         if x is None and y is None:
             continue
+        x, y = _nan_last(x), _nan_last(y)
         if x is None:
             return -1 if key.nulls_lead else 1
         if y is None:
@@ -84,10 +95,10 @@ def _compare(keys: Sequence[SortKey], a: tuple, b: tuple) -> int:
 
 
 def _literal(value) -> Column:
+    """A boundary value as a literal; zone-free timestamps go through text so
+    no session zone is applied."""
     if isinstance(value, dt.datetime):
         return F.lit(value.isoformat(sep=" ")).cast(TimestampNTZType())
-    if isinstance(value, Decimal):
-        return F.lit(value)
     return F.lit(value)
 
 
@@ -371,6 +382,7 @@ def exact_percentile(df: DataFrame, value: str, fraction: float, out_col: str) -
         F.col(value).cast("double").alias("_lo"), h.alias("_h"), lo_pos.alias("_lo_pos"))
     hi = with_n.filter((start <= hi_pos) & (F.col("_cum") >= hi_pos)).select(
         F.col(value).cast("double").alias("_hi"))
-    result = lo.crossJoin(F.broadcast(hi)).select((F.col("_lo") + (F.col("_h") - F.col("_lo_pos")) * (F.col("_hi") - F.col("_lo")))
-                    .alias(out_col))
+    weight = F.col("_h") - F.col("_lo_pos")
+    result = lo.crossJoin(F.broadcast(hi)).select(
+        (F.col("_lo") + weight * (F.col("_hi") - F.col("_lo"))).alias(out_col))
     return df.sparkSession.range(1).join(F.broadcast(result), how="left").select(out_col)

@@ -139,3 +139,14 @@ def test_sequence_with_a_hot_entity(spark, options):
     w = Window.partitionBy("who").orderBy("ts", "oid")
     want = df.select("oid", F.row_number().over(w).alias("num"), F.lag("ts").over(w).alias("prev"))
     assert sorted(got.select("oid", "num", "prev").collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("options", [SMALL_RANGES, PARTITIONER], ids=["ranges", "partitioner"])
+def test_float_keys_with_nan_and_null(spark, options):
+    rng = random.Random(9)
+    values = [float("nan"), None, 0.0, -0.5, 1.5, 2.25]
+    rows = [(f"k{i:04d}", rng.choice(values)) for i in range(600)]
+    df = spark.createDataFrame(rows, "pid string, x double")
+    got = _by_id(add_tiles(df, [("t", 7, [asc("x"), asc("pid")])], **options), "t")
+    want = _by_id(df.select("pid", F.ntile(7).over(Window.orderBy(F.col("x").asc_nulls_first(), "pid")).alias("t")), "t")
+    assert got == want
