@@ -2,12 +2,15 @@
 tables, runs one report end to end and returns its result as a DataFrame.
 
 Reports whose result is kept as a table are written under the session's
-output root (``spark.marketlens.output.dir``, else the warehouse folder),
-registered as a temporary view of the same name and returned as read back.
+output root (``spark.marketlens.output.dir``, else the warehouse folder) in
+a folder tagged by the source folder, registered as a temporary view of the
+same name and returned as read back. Other default output folders carry the
+same tag, so runs over different sources never overwrite each other.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +54,8 @@ def _tables(spark: SparkSession, source_dir: str) -> ShopTables:
 
 def _published(name: str, plan: Plan, sort: Callable[[], tuple]) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return sinks.publish_table(plan(_tables(spark, source_dir)), name, sort=sort())
+        root = f"{output_root(spark)}/tables/{source_tag(source_dir)}"
+        return sinks.publish_table(plan(_tables(spark, source_dir)), name, root=root, sort=sort())
     job.__name__ = name
     job.__doc__ = f"Run ``{name}`` over the tables in ``source_dir`` and keep it as a table.\n\n" + (
         plan.__doc__ or "")
@@ -130,15 +134,21 @@ def delivered_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_lines(_tables(spark, source_dir))
 
 
-def _job_folder(spark: SparkSession, job: str, folder: str | None) -> str:
-    return folder or f"{output_root(spark)}/{job}"
+def source_tag(source_dir: str) -> str:
+    """Short stable tag of a source folder, so default outputs of different
+    sources never overwrite each other."""
+    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def _job_folder(spark: SparkSession, job: str, folder: str | None, source_dir: str) -> str:
+    return folder or f"{output_root(spark)}/{job}/{source_tag(source_dir)}"
 
 
 def validate_source_tables(spark: SparkSession, source_dir: str,
                            quarantine_dir: str | None = None) -> DataFrame:
     """Count rule violations and write each rule's offending rows to
     ``<quarantine_dir>/<rule>``; the source tables are only read."""
-    root = _job_folder(spark, "quarantine", quarantine_dir)
+    root = _job_folder(spark, "quarantine", quarantine_dir, source_dir)
     rules = quality.validation_rules(_tables(spark, source_dir))
     for rule, (_, rows) in rules.items():
         rows.write.mode("overwrite").parquet(f"{root}/{rule}")
@@ -149,7 +159,7 @@ def validate_source_tables(spark: SparkSession, source_dir: str,
 def distinct_reviews(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the de-duplicated reviews to ``<out_dir>/distinct_reviews`` and the
     surplus copies to ``<out_dir>/quarantine``; return the written table."""
-    root = _job_folder(spark, "distinct_reviews", out_dir)
+    root = _job_folder(spark, "distinct_reviews", out_dir, source_dir)
     t = _tables(spark, source_dir)
     quality.surplus_review_copies(t).write.mode("overwrite").parquet(f"{root}/quarantine")
     quality.distinct_reviews(t).write.mode("overwrite").parquet(f"{root}/distinct_reviews")
@@ -159,7 +169,7 @@ def distinct_reviews(spark: SparkSession, source_dir: str, out_dir: str | None =
 def payment_reconciliation(spark: SparkSession, source_dir: str, review_dir: str | None = None) -> DataFrame:
     """Classify every order's payments against its items and write the
     mismatched orders to ``review_dir`` for follow-up."""
-    root = _job_folder(spark, "payment_review", review_dir)
+    root = _job_folder(spark, "payment_review", review_dir, source_dir)
     result = payments.payment_reconciliation(_tables(spark, source_dir))
     result.filter(F.col("result") == "mismatch").write.mode("overwrite").parquet(root)
     return result
@@ -181,7 +191,7 @@ def export_report(spark: SparkSession, source_dir: str, folder: str | None = Non
     report's own schema."""
     plan, sort = CORE_REPORTS[report]
     df = plan(_tables(spark, source_dir))
-    target = _job_folder(spark, f"export/{report}_{fmt}", folder)
+    target = _job_folder(spark, f"export/{report}_{fmt}", folder, source_dir)
     sinks.export_frame(df, target, fmt, sort())
     return sinks.read_export(spark, target, df.schema, fmt).orderBy(*sort())
 
@@ -191,7 +201,7 @@ def load_source_tables(spark: SparkSession, source_dir: str, target_dir: str | N
     """Load the eight raw tables (Parquet or CSV) into typed Parquet tables
     under ``target_dir`` and report rows and declared columns per table."""
     from marketlens.sources.loading import load_source_tables as load
-    return load(spark, source_dir, _job_folder(spark, "tables", target_dir), fmt)
+    return load(spark, source_dir, _job_folder(spark, "source_tables", target_dir, source_dir), fmt)
 
 
 def run_report_suite(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -208,7 +218,7 @@ def run_report_suite(spark: SparkSession, source_dir: str, out_dir: str | None =
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    root = _job_folder(spark, "report_suite", out_dir)
+    root = _job_folder(spark, "report_suite", out_dir, source_dir)
     t = _tables(spark, source_dir)
     for name in ("orders", "customers", "items", "reviews", "payments", "products", "translation"):
         getattr(t, name)
@@ -260,7 +270,7 @@ def low_review_classifier(spark: SparkSession, source_dir: str, model_dir: str |
     """Probability of a low review per delivered order; the model is saved under ``model_dir``."""
     from marketlens.plans import models
     return models.low_review_classifier(_tables(spark, source_dir),
-                                        _job_folder(spark, "models/low_review_classifier", model_dir))
+                                        _job_folder(spark, "models/low_review_classifier", model_dir, source_dir))
 
 
 def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
