@@ -775,7 +775,57 @@ SELECT state, CAST(n AS BIGINT) AS reviews, CAST({_div('ss', 'sc', 1)} AS DECIMA
 FROM g
 """
 
+STREAMING_DAILY_REVENUE = f"""
+SELECT CAST(o.order_purchase_timestamp AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS items,
+       CAST(COUNT(DISTINCT o.order_id) AS BIGINT) AS orders,
+       CAST(SUM(i.price + i.freight_value) AS DECIMAL(18,2)) AS revenue
+{_PERSON_ITEMS}
+GROUP BY 1 ORDER BY 1
+"""
+
+STREAMING_REVIEW_SCORES_BY_DAY = f"""
+WITH g AS (SELECT CAST(review_creation_date AS DATE) AS day, COUNT(*) AS n, COUNT(review_score) AS sc,
+                  SUM(review_score) AS ss, COUNT(*) FILTER (WHERE review_score <= 2) AS low
+           FROM order_reviews GROUP BY 1)
+SELECT day, CAST(n AS BIGINT) AS reviews, CAST(sc AS BIGINT) AS scored,
+       CAST({_div('ss', 'sc', 2)} AS DECIMAL(5,2)) AS avg_review_score, CAST(low AS BIGINT) AS low_scores
+FROM g ORDER BY day
+"""
+
+STREAMING_NEW_PERSONS_BY_MONTH = f"""
+WITH c AS ({CUSTOMER_COHORTS})
+SELECT cohort_month AS month, CAST(COUNT(*) AS BIGINT) AS new_persons FROM c GROUP BY 1 ORDER BY 1
+"""
+
+STREAMING_HOURLY_ORDERS = """
+WITH it AS (SELECT order_id, SUM(price) AS v FROM order_items GROUP BY 1)
+SELECT date_trunc('hour', o.order_purchase_timestamp) AS window_start, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(COUNT(*) FILTER (WHERE o.order_status = 'delivered') AS BIGINT) AS delivered_orders,
+       CAST(COALESCE(SUM(it.v), 0) AS DECIMAL(20,2)) AS item_value
+FROM shop_orders o LEFT JOIN it ON o.order_id = it.order_id
+GROUP BY 1 ORDER BY 1
+"""
+
+RUN_USER_SQL = "SELECT order_status, COUNT(*) AS orders FROM shop_orders GROUP BY order_status"
+
+LOAD_SOURCE_TABLES = """
+SELECT 'shop_orders' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows, 8 AS columns FROM shop_orders
+UNION ALL SELECT 'customers', COUNT(*), 5 FROM customers
+UNION ALL SELECT 'order_items', COUNT(*), 7 FROM order_items
+UNION ALL SELECT 'order_reviews', COUNT(*), 7 FROM order_reviews
+UNION ALL SELECT 'order_payments', COUNT(*), 5 FROM order_payments
+UNION ALL SELECT 'products', COUNT(*), 9 FROM products
+UNION ALL SELECT 'sellers', COUNT(*), 4 FROM sellers
+UNION ALL SELECT 'product_category_name_translation', COUNT(*), 2 FROM product_category_name_translation
+"""
+
 ORACLES: dict[str, str] = {
+    "streaming_daily_revenue": STREAMING_DAILY_REVENUE,
+    "streaming_review_scores_by_day": STREAMING_REVIEW_SCORES_BY_DAY,
+    "streaming_new_persons_by_month": STREAMING_NEW_PERSONS_BY_MONTH,
+    "streaming_hourly_orders": STREAMING_HOURLY_ORDERS,
+    "run_user_sql": RUN_USER_SQL,
+    "load_source_tables": LOAD_SOURCE_TABLES,
     "category_repeat_rate": CATEGORY_REPEAT_RATE,
     "review_response_by_state": REVIEW_RESPONSE_BY_STATE,
     "fulfilment_latency_by_month": FULFILMENT_LATENCY_BY_MONTH,
@@ -832,6 +882,14 @@ ORACLES: dict[str, str] = {
 }
 
 
+SUITE_REPORTS = ("monthly_revenue", "cohort_retention", "rfm_segments", "category_quadrants", "delivery_impact",
+                 "lifetime_value_tiers", "repeat_funnel", "seller_scorecard", "state_scorecard", "payment_mix")
+
+RUN_REPORT_SUITE = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST(COUNT(*) AS BIGINT) AS rows FROM ({ORACLES[name]})" for name in SUITE_REPORTS)
+ORACLES["run_report_suite"] = RUN_REPORT_SUITE
+
+
 def sql_for(name: str) -> str | None:
     return ORACLES.get(name)
 
