@@ -54,25 +54,31 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+SMALL_ROWS = 500_000
+
+
+def materialize(df: DataFrame, small_rows: int = SMALL_ROWS) -> DataFrame:
     """Compute ``df`` once and return a DataFrame that reads the stored result.
 
-    With a checkpoint folder configured the rows are written there as a
-    Parquet table in a folder of their own and read back: one computation,
-    columnar storage that later scans prune, no lineage to replay, and
-    nothing lost with an executor. Without a checkpoint folder the rows are
-    persisted in memory and on disk; every caller feeds a deterministic plan,
-    so a lost block is recomputed to the same rows.
+    The rows are first persisted (memory, then disk) and counted. A result
+    of at most ``small_rows`` rows stays persisted: its size is proven by the
+    count, and every caller feeds a deterministic plan, so a lost block is
+    recomputed to the same rows. A larger result is written from the
+    persisted copy as a Parquet table in a folder of its own under the
+    checkpoint folder and read back: no lineage to replay, nothing lost with
+    an executor, columnar storage that later scans prune. Without a
+    checkpoint folder it stays persisted.
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        path = f"{folder.rstrip('/')}/marketlens-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored.count()
-    return stored
+    rows = stored.count()
+    folder = checkpoint_dir(spark)
+    if rows <= small_rows or not folder:
+        return stored
+    path = f"{folder.rstrip('/')}/marketlens-{uuid.uuid4().hex}"
+    stored.write.parquet(path)
+    stored.unpersist()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
