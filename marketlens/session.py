@@ -30,6 +30,10 @@ def build_session(master: str = "local[*]", app_name: str = "marketlens",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Skip capturing the Python call site of every DataFrame call; it only
+        # enriches error messages and costs about a millisecond per call when
+        # reports are planned.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
