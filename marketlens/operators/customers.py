@@ -38,15 +38,15 @@ def rfm_metrics(t: ShopTables, status: str = DELIVERED) -> DataFrame:
 
     ``recency`` is whole days from the person's last purchase to the anchor
     (so at least 1), ``frequency`` distinct orders and ``monetary`` the sum
-    of price + freight (NULL freight ignored). The anchor is a one-row
-    aggregate, broadcast to the per-person rows.
+    of price + freight (NULL freight ignored). The anchor is a scalar
+    subquery over the orders, computed once.
     """
     per_person = person_orders(t, status=status).groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("value_total").cast(DecimalType(18, 2)).alias("monetary"),
     )
-    return (per_person.crossJoin(F.broadcast(rfm_anchor(t, status)))
+    return (per_person.withColumn("ref_date", rfm_anchor(t, status).scalar())
             .select("customer_unique_id", "ref_date", "last_purchase",
                     whole_days(F.col("ref_date"), F.col("last_purchase")).cast("int").alias("recency"),
                     F.col("frequency").cast("long"), "monetary"))

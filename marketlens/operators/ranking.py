@@ -348,8 +348,7 @@ def add_value_ranks(df: DataFrame, value: str, descending: bool = True,
     ranked, _ = add_positions_multi(
         hist, [PositionSpec("_cum", (key,), "_cnt"), PositionSpec("_dense", (key,))],
         materialized=True, **options)
-    total = hist.agg(F.sum("_cnt").alias("_rows"))
-    stats = ranked.crossJoin(F.broadcast(total))
+    stats = ranked.withColumn("_rows", hist.agg(F.sum("_cnt")).scalar())
     cols = [F.col(value).alias("_rank_value")]
     if rank_col:
         cols.append((F.col("_cum") - F.col("_cnt") + 1).cast("long").alias(rank_col))
@@ -365,24 +364,23 @@ def add_value_ranks(df: DataFrame, value: str, descending: bool = True,
             .drop("_rank_value"))
 
 
-def exact_percentile(df: DataFrame, value: str, fraction: float, out_col: str) -> DataFrame:
-    """One-row frame with the interpolated percentile (``percentile_cont``) of
-    ``value``, NULLs ignored, computed from distributed positions."""
+def exact_percentile(df: DataFrame, value: str, fraction: float) -> Column:
+    """The interpolated percentile (``percentile_cont``) of ``value``, NULLs
+    ignored, as a scalar column computed once from distributed positions:
+    the distinct values are numbered by their running counts, and the two
+    values around the wanted position are read off that numbering."""
     vals = df.select(value).filter(F.col(value).isNotNull())
     hist = materialize(vals.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")))
     cum, _ = add_positions(hist, [asc(value)], "_cum", weight="_cnt", materialized=True)
-    n_frame = hist.agg(F.sum("_cnt").alias("_n"))
-    h = F.lit(fraction) * (F.col("_n") - 1) + 1
-    lo_pos = F.floor(h).cast("long")
-    hi_pos = F.ceil(h).cast("long")
-    # the value at position p is the one whose running count first reaches p
-    with_n = cum.crossJoin(F.broadcast(n_frame))
+    n = hist.agg(F.sum("_cnt")).scalar()
+    h = F.lit(fraction) * (n - 1) + 1
     start = F.col("_cum") - F.col("_cnt") + 1
-    lo = with_n.filter((start <= lo_pos) & (F.col("_cum") >= lo_pos)).select(
-        F.col(value).cast("double").alias("_lo"), h.alias("_h"), lo_pos.alias("_lo_pos"))
-    hi = with_n.filter((start <= hi_pos) & (F.col("_cum") >= hi_pos)).select(
-        F.col(value).cast("double").alias("_hi"))
-    weight = F.col("_h") - F.col("_lo_pos")
-    result = lo.crossJoin(F.broadcast(hi)).select(
-        (F.col("_lo") + weight * (F.col("_hi") - F.col("_lo"))).alias(out_col))
-    return df.sparkSession.range(1).join(F.broadcast(result), how="left").select(out_col)
+
+    def value_at(position: Column) -> Column:
+        # the value whose running count first reaches the position
+        return cum.filter((start <= position) & (F.col("_cum") >= position)).agg(
+            F.max(F.col(value).cast("double"))).scalar()
+
+    lo = value_at(F.floor(h))
+    hi = value_at(F.ceil(h))
+    return lo + (h - F.floor(h)) * (hi - lo)

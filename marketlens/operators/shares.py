@@ -17,17 +17,16 @@ def share_of_total(df: DataFrame, value: str, out_col: str, scale: int = 2,
     """``100 * value / total`` where the total runs over the whole frame or over
     each ``within`` group; NULL when the total is zero.
 
-    The grand total is a one-row aggregate broadcast back to every row, and a
-    group total is an aggregate joined back on the group keys, so neither
-    needs a single-partition window however large the frame is.
+    The grand total is a scalar subquery computed once, and a group total is
+    an aggregate joined back on the group keys, so neither needs a
+    single-partition window however large the frame is.
     """
     total_col = f"_{out_col}_total"
     if within:
         totals = df.groupBy(*within).agg(F.sum(value).alias(total_col))
         joined = df.join(totals, list(within), "left")
     else:
-        totals = df.agg(F.sum(value).alias(total_col))
-        joined = df.crossJoin(F.broadcast(totals))
+        joined = df.withColumn(total_col, df.agg(F.sum(value)).scalar())
     return joined.withColumn(out_col, pct(F.col(value), F.col(total_col), scale, value_scale,
                                           value_scale, dtype)).drop(total_col)
 

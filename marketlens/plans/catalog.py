@@ -74,13 +74,12 @@ def median_quadrants(df: DataFrame, x: str, y: str, labels=(STAR, PROBLEM, NICHE
     ``y`` (NULLs ignored). High means at or above the median. A NULL ``y``
     matches neither the high nor the low test and lands in the last label.
 
-    Both medians come from one global aggregate, which is broadcast back.
-    Use it on frames with one row per category or similar bounded keys.
+    Each median is a scalar subquery over ``df``, computed once. Use it on
+    frames with one row per category or similar bounded keys.
     """
-    medians = df.agg(F.percentile(F.col(x).cast("double"), 0.5).alias(med_x),
-                     F.percentile(F.col(y).cast("double"), 0.5).alias(med_y))
-    return df.crossJoin(F.broadcast(medians)).withColumn(
-        "quadrant", quadrant_label(x, y, med_x, med_y, labels))
+    return (df.withColumn(med_x, df.agg(F.percentile(F.col(x).cast("double"), 0.5)).scalar())
+            .withColumn(med_y, df.agg(F.percentile(F.col(y).cast("double"), 0.5)).scalar())
+            .withColumn("quadrant", quadrant_label(x, y, med_x, med_y, labels)))
 
 
 def quadrant_label(x: str, y: str, med_x: str, med_y: str, labels=(STAR, PROBLEM, NICHE, LAGGARD)):
@@ -187,10 +186,9 @@ def approx_top_products(t: ShopTables, support: float = 0.01, slack: float = 0.5
     candidates = items.stat.freqItems(["product_id"], sketch_support).collect()[0][0]
     spark = t.spark
     cand = spark.createDataFrame([(c,) for c in candidates if c is not None], "product_id string")
-    total = items.agg(F.count(F.lit(1)).alias("_n"))
+    total = items.agg(F.count(F.lit(1))).scalar()
     counts = (items.join(F.broadcast(cand), "product_id")
               .groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_items")))
     threshold = (support + sketch_support) / 2
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("approx_items") >= F.col("_n") * F.lit(threshold))
+    return (counts.filter(F.col("approx_items") >= total * F.lit(threshold))
             .select("product_id", F.col("approx_items").cast("long")))

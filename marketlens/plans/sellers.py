@@ -96,9 +96,8 @@ def seller_quadrants(t: ShopTables, min_orders: int = 20) -> DataFrame:
     """
     kept = materialize(seller_metrics(t).filter(F.col("total_orders") >= min_orders)
                        .select("seller_id", "total_revenue", "avg_review_score"))
-    med = (exact_percentile(kept, "total_revenue", 0.5, "med_rev")
-           .crossJoin(F.broadcast(exact_percentile(kept, "avg_review_score", 0.5, "med_sat"))))
-    return (kept.crossJoin(F.broadcast(med))
+    return (kept.withColumn("med_rev", exact_percentile(kept, "total_revenue", 0.5))
+            .withColumn("med_sat", exact_percentile(kept, "avg_review_score", 0.5))
             .withColumn("quadrant", quadrant_label("total_revenue", "avg_review_score", "med_rev", "med_sat"))
             .select("seller_id", "total_revenue", "avg_review_score", "med_rev", "med_sat", "quadrant"))
 
@@ -133,11 +132,11 @@ def seller_revenue_concentration(t: ShopTables) -> DataFrame:
     numbered, _ = add_positions_multi(per, [PositionSpec("position", keys),
                                             PositionSpec("cumulative_revenue", keys, "revenue")],
                                       materialized=True)
-    total = per.agg(F.sum("revenue").alias("_total"))
-    return numbered.crossJoin(F.broadcast(total)).select(
+    total = per.agg(F.sum("revenue")).scalar()
+    return numbered.select(
         "seller_id", F.col("position").cast("long"), "revenue",
         F.col("cumulative_revenue").cast(DecimalType(20, 2)),
-        pct(F.col("cumulative_revenue"), F.col("_total"), 2, 2, 2, DecimalType(5, 2)).alias("cumulative_pct"))
+        pct(F.col("cumulative_revenue"), total, 2, 2, 2, DecimalType(5, 2)).alias("cumulative_pct"))
 
 
 def seller_state_flows(t: ShopTables) -> DataFrame:

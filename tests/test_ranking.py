@@ -101,14 +101,14 @@ def test_value_ranks(metrics, value, descending, options):
 
 @pytest.mark.parametrize("fraction", [0.5, 0.9, 0.1])
 def test_exact_percentile(metrics, fraction):
-    got = exact_percentile(metrics, "money", fraction, "p").first()["p"]
+    got = metrics.sparkSession.range(1).select(exact_percentile(metrics, "money", fraction).alias("p")).first()["p"]
     want = metrics.agg(F.percentile(F.col("money").cast("double"), fraction).alias("p")).first()["p"]
     assert got == pytest.approx(want, rel=1e-12)
 
 
 def test_exact_percentile_of_nothing(spark):
     df = spark.createDataFrame([], "v int")
-    assert exact_percentile(df, "v", 0.5, "p").collect()[0]["p"] is None
+    assert spark.range(1).select(exact_percentile(df, "v", 0.5).alias("p")).first()["p"] is None
 
 
 @pytest.mark.parametrize("nulls_first", [True, False])
