@@ -13,6 +13,7 @@ from marketlens.functions.rules import band_values, label_by_rules
 from marketlens.functions.time import month_start
 from marketlens.operators.facts import category_labels, delivered_orders, review_stats
 from marketlens.operators.ranking import add_value_ranks
+from marketlens.session import materialize
 from marketlens.sources.tables import ShopTables
 
 STAR = "Star (High Revenue, High Satisfaction)"
@@ -74,11 +75,12 @@ def median_quadrants(df: DataFrame, x: str, y: str, labels=(STAR, PROBLEM, NICHE
     ``y`` (NULLs ignored). High means at or above the median. A NULL ``y``
     matches neither the high nor the low test and lands in the last label.
 
-    Each median is a scalar subquery over ``df``, computed once. Use it on
-    frames with one row per category or similar bounded keys.
+    Both medians come from one scalar subquery over ``df``, computed once.
+    Use it on frames with one row per category or similar bounded keys.
     """
-    return (df.withColumn(med_x, df.agg(F.percentile(F.col(x).cast("double"), 0.5)).scalar())
-            .withColumn(med_y, df.agg(F.percentile(F.col(y).cast("double"), 0.5)).scalar())
+    medians = df.agg(F.struct(F.percentile(F.col(x).cast("double"), 0.5).alias("mx"),
+                              F.percentile(F.col(y).cast("double"), 0.5).alias("my"))).scalar()
+    return (df.withColumn(med_x, medians.getField("mx")).withColumn(med_y, medians.getField("my"))
             .withColumn("quadrant", quadrant_label(x, y, med_x, med_y, labels)))
 
 
@@ -93,10 +95,11 @@ def category_quadrants(t: ShopTables, orders_above: int = 100) -> DataFrame:
     """Categories with more than ``orders_above`` orders ranked by revenue and
     review score and split into quadrants at the two medians.
 
-    The kept categories form a small table (one row per category), so the
-    ranks are plain ordered windows.
+    The kept categories form a small table (one row per category), stored
+    once so the medians and the ranks read it without recomputing the joins;
+    the ranks are plain ordered windows.
     """
-    kept = category_metrics(t).filter(F.col("total_orders") > orders_above)
+    kept = materialize(category_metrics(t).filter(F.col("total_orders") > orders_above))
     quads = median_quadrants(kept, "total_revenue", "avg_review_score")
     return quads.select(
         "category", "total_orders", "total_revenue", "avg_review_score", "low_score_pct",
