@@ -44,9 +44,9 @@ def round_div(num, den, scale: int, num_scale: int = 0, den_scale: int = 0,
         n = n * F.lit(10 ** shift).cast(WIDE_INT)
     elif shift < 0:
         d = d * F.lit(10 ** -shift).cast(WIDE_INT)
-    two = F.lit(2).cast(WIDE_INT)
-    numer = two * F.abs(n) * F.lit(10 ** scale).cast(WIDE_INT) + F.abs(d)
-    q = F.call_function("div", numer, two * F.abs(d)).cast(WIDE_INT)
+    abs_d = F.abs(d)
+    numer = F.abs(n) * F.lit(2 * 10 ** scale).cast(WIDE_INT) + abs_d
+    q = F.call_function("div", numer, abs_d * F.lit(2).cast(WIDE_INT)).cast(WIDE_INT)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     value = signed * F.lit(Decimal(1).scaleb(-scale)) if scale else signed
     out = F.when(d != 0, value)
