@@ -3,9 +3,10 @@ materialisation that cuts lineage in the cluster's checkpoint folder."""
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -58,33 +59,51 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-SMALL_ROWS = 500_000
+_STORED: list[str] = []
 
 
-def materialize(df: DataFrame, small_rows: int = SMALL_ROWS) -> DataFrame:
-    """Compute ``df`` once and return a DataFrame that reads the stored result.
+def scratch_root(spark: SparkSession) -> str:
+    """Shared folder for intermediate tables: the cluster's checkpoint folder.
 
-    The rows are first persisted (memory, then disk) and counted. A result
-    of at most ``small_rows`` rows stays persisted: its size is proven by the
-    count, and every caller feeds a deterministic plan, so a lost block is
-    recomputed to the same rows. A larger result is written from the
-    persisted copy as a Parquet table in a folder of its own under the
-    checkpoint folder and read back: no lineage to replay, nothing lost with
-    an executor, columnar storage that later scans prune. Without a
-    checkpoint folder it stays persisted.
+    Only a local session, whose executors share the driver's disk, may run
+    without one; it gets a temporary folder of its own. On a cluster a missing
+    folder is an error, as executors could not read each other's files.
     """
-    spark = df.sparkSession
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = stored.count()
     folder = checkpoint_dir(spark)
-    if rows <= small_rows or not folder:
-        return stored
-    path = f"{folder.rstrip('/')}/marketlens-{uuid.uuid4().hex}"
-    stored.write.parquet(path)
-    stored.unpersist()
+    if folder:
+        return folder.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor of {master} can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, write it as a Parquet table of its own under
+    :func:`scratch_root`, and return a DataFrame that reads it.
+
+    Every call writes a new folder, so nothing of an earlier run is reused
+    when the sources have changed, and a lost executor loses no stored rows.
+    :func:`release_materialized` deletes the folders.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_root(spark)}/marketlens-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    _STORED.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_materialized(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process has written and return
+    their number. Call it once results that read them are stored."""
+    count = len(_STORED)
+    while _STORED:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return count
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables: ``spark.marketlens.output.dir``
     when set, else the session's warehouse folder."""

@@ -1,27 +1,29 @@
-"""Materialisation keeps proven-small results persisted and writes larger
-ones once under the checkpoint folder."""
+"""Intermediate tables: stored once, never reused by a later run, deletable."""
 
 from __future__ import annotations
 
-import os
+from pathlib import Path
 
-from pyspark.sql import functions as F
+from marketlens.session import checkpoint_dir, materialize, release_materialized
 
-from marketlens.session import checkpoint_dir, materialize
 
+def stored_folders(spark) -> set[str]:
+    return {p.name for p in Path(checkpoint_dir(spark).removeprefix("file:")).glob("marketlens-*")}
 
-def test_small_result_stays_persisted(spark):
-    df = spark.range(100).withColumn("v", F.col("id") * 2)
-    out = materialize(df, small_rows=1000)
-    assert out.is_cached and sorted(r["v"] for r in out.collect()) == [2 * i for i in range(100)]
 
+def test_stored_rows_survive_a_changed_source(spark, scratch_dir):
+    path = f"{scratch_dir}/changing"
+    spark.range(10).write.mode("overwrite").parquet(path)
+    before = materialize(spark.read.parquet(path))
+    spark.range(3).write.mode("overwrite").parquet(path)
+    assert before.count() == 10
+    assert materialize(spark.read.parquet(path)).count() == 3
 
-def test_large_result_is_written_to_the_checkpoint_folder(spark):
-    folder = checkpoint_dir(spark).replace("file:", "")
-    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
-    df = spark.range(100).withColumn("v", F.col("id") * 3)
-    out = materialize(df, small_rows=10)
-    assert not out.is_cached
-    assert sorted(r["v"] for r in out.collect()) == [3 * i for i in range(100)]
-    created = set(os.listdir(folder)) - before
-    assert any(name.startswith("marketlens-") for name in created)
+
+def test_release_deletes_the_folders(spark):
+    release_materialized(spark)
+    known = stored_folders(spark)
+    materialize(spark.range(5))
+    assert len(stored_folders(spark) - known) == 1
+    assert release_materialized(spark) == 1
+    assert stored_folders(spark) == known
