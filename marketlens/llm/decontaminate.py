@@ -15,6 +15,7 @@ from marketlens.session import materialize
 
 #: Positions, from a window's first word, that each seed hashes.
 SEEDS = ((0, 1, 3, 5, 7), (0, 2, 3, 6, 7))
+SPAN = 1 + max(map(max, SEEDS))
 WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -24,12 +25,12 @@ def words(text: str | Column) -> Column:
 
 
 def seed_hashes(hashes: str) -> Column:
-    """For every position, one hash per seed of the word hashes it selects.
-    Windows that pass the end of the text hash the words that are left."""
+    """For every window of ``SPAN`` words, one hash per seed of the words it selects."""
     def one(seed: int) -> Column:
         picked = SEEDS[seed]
-        return F.transform(F.col(hashes), lambda word, i: F.xxhash64(
+        every = F.transform(F.col(hashes), lambda word, i: F.xxhash64(
             F.lit(seed), word, *[F.get(F.col(hashes), i + at) for at in picked[1:]]))
+        return F.slice(every, F.lit(1), F.greatest(F.size(hashes) - (SPAN - 1), F.lit(0)))
 
     return F.concat(*[one(seed) for seed in range(len(SEEDS))])
 
@@ -38,7 +39,7 @@ def _seeded(texts: DataFrame) -> DataFrame:
     """Explode ``words`` into their window hashes: adds ``hash`` and ``at``."""
     hashed = texts.withColumn("_words", F.transform("words", lambda w: F.xxhash64(w)))
     spread = hashed.select(*texts.columns, F.posexplode(seed_hashes("_words")).alias("_at", "hash"))
-    return spread.select(*texts.columns, "hash", (F.col("_at") % F.size("words")).alias("at"))
+    return spread.select(*texts.columns, "hash", (F.col("_at") % (F.size("words") - (SPAN - 1))).alias("at"))
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, similarity: float = 0.8,
@@ -49,7 +50,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, similarity
     shorter one) stand in the document with at least ``similarity`` of them
     equal in place, and a seed hits. ``docs`` needs doc_id and text,
     ``benchmark`` item_id and text; other columns are ignored. Null and empty
-    texts, and items with fewer words than a seed selects, are found nowhere; repeated rows give one result.
+    texts, and items shorter than a seed's window, are found nowhere; repeated rows give one result.
 
     Returns doc_id, item_id, first_word (where the item's first word would
     stand in the document), matching_words and item_words. The benchmark is
@@ -57,7 +58,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, similarity
     every task.
     """
     items = materialize(benchmark.select("item_id", words("text").alias("words"))
-                        .filter(F.size("words") >= len(SEEDS[0])).distinct())
+                        .filter(F.size("words") >= SPAN).distinct())
     seeds = materialize(_seeded(items).select("hash", "item_id", F.col("at").alias("item_at"), F.size("words").alias("length"))
                         .distinct())
     blocks = max(1, -(-seeds.count() // block_rows))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import decontaminate, exact, language_id, licenses, mixing, simhash
+from marketlens.llm import decontaminate, exact, language_id, licenses, mixing, pages, simhash, toxicity
 from marketlens.sources.tables import table_path
 
 #: Words in a SimHash shingle, and bits in which near copies may differ.
@@ -44,3 +44,13 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     return language_id.document_languages(corpus_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return pages.extract_pages(corpus_table(spark, folder, "pages"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.document_toxicity(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
