@@ -8,38 +8,55 @@ the two texts are laid side by side and their words compared in place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
-#: Positions, from a window's first word, that each seed hashes.
-SEEDS = ((0, 1, 3, 5, 7), (0, 2, 3, 6, 7))
-SPAN = 1 + max(map(max, SEEDS))
-WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words that a window spans. The seeds select the words at 0, 1, 3, 5, 6 and
+#: at 0, 1, 3, 4, 6 of it.
+SPAN = 7
+#: Runs of small letters, digits and characters outside ASCII. The class names
+#: what a word holds, letters first, as that is several times faster to match
+#: than the complement.
+WORDS = r"[a-z\x{80}-\x{10FFFF}0-9]+"
 
 
 def words(text: str | Column) -> Column:
     """Lower-case words without punctuation; none for a null text."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f"({WORDS})"), F.lit(1))
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORDS), F.lit(0))
+
 
+def _beside(left: str, right: str, distance: int) -> Column:
+    """Hash every entry of ``left`` with the one ``distance`` later in ``right``."""
+    later = F.slice(right, F.lit(distance + 1), F.size(right))
+    return F.zip_with(left, later, lambda a, b: F.xxhash64(a, b))
 
-def seed_hashes(hashes: str) -> Column:
-    """For every window of ``SPAN`` words, one hash per seed of the words it selects."""
-    def one(seed: int) -> Column:
-        picked = SEEDS[seed]
-        every = F.transform(F.col(hashes), lambda word, i: F.xxhash64(
-            F.lit(seed), word, *[F.get(F.col(hashes), i + at) for at in picked[1:]]))
-        return F.slice(every, F.lit(1), F.greatest(F.size(hashes) - (SPAN - 1), F.lit(0)))
 
-    return F.concat(*[one(seed) for seed in range(len(SEEDS))])
+def _seeded(texts: DataFrame, key: str) -> DataFrame:
+    """The hashes of all full windows of ``words``, two seeds each: ``key``,
+    ``length`` in words, ``hash`` and ``at``, the window's first word. Both seeds
+    are put together from pairs and triples of neighbours, hashed once."""
+    hashed = (texts.select(key, F.size("words").alias("length"), F.transform("words", lambda w: F.xxhash64(w)).alias("_one"))
+              .withColumn("_pair", _beside("_one", "_one", 1))
+              .withColumn("_triple", _beside("_pair", "_one", 3)))
+    windows = F.greatest(F.col("length") - (SPAN - 1), F.lit(0))
+    both = F.concat(F.slice(_beside("_triple", "_pair", 5), F.lit(1), windows),
+                    F.slice(_beside("_pair", "_triple", 3), F.lit(1), windows))
+    spread = hashed.select(key, "length", F.posexplode(both).alias("_at", "hash"))
+    return spread.select(key, "length", "hash", (F.col("_at") % (F.col("length") - (SPAN - 1))).alias("at"))
 
 
-def _seeded(texts: DataFrame) -> DataFrame:
-    """Explode ``words`` into their window hashes: adds ``hash`` and ``at``."""
-    hashed = texts.withColumn("_words", F.transform("words", lambda w: F.xxhash64(w)))
-    spread = hashed.select(*texts.columns, F.posexplode(seed_hashes("_words")).alias("_at", "hash"))
-    return spread.select(*texts.columns, "hash", (F.col("_at") % (F.size("words") - (SPAN - 1))).alias("at"))
+def _in_blocks(rows: DataFrame, block_rows: int, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Join stored ``rows`` in blocks small enough to send to every task, and
+    unite the results."""
+    blocks = max(1, -(-rows.count() // block_rows))
+    parts = [join(F.broadcast(rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)) == block)))
+             for block in range(blocks)]
+    return reduce(DataFrame.union, parts)
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, similarity: float = 0.8,
@@ -53,25 +70,21 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, similarity
     texts, and items shorter than a seed's window, are found nowhere; repeated rows give one result.
 
     Returns doc_id, item_id, first_word (where the item's first word would
-    stand in the document), matching_words and item_words. The benchmark is
-    joined in blocks of at most ``block_rows`` hashes, small enough to send to
-    every task.
+    stand in the document), matching_words and item_words. The benchmark's
+    hashes, and then the places they hit, are joined in blocks of at most about
+    ``block_rows`` rows.
     """
     items = materialize(benchmark.select("item_id", words("text").alias("words"))
                         .filter(F.size("words") >= SPAN).distinct())
-    seeds = materialize(_seeded(items).select("hash", "item_id", F.col("at").alias("item_at"), F.size("words").alias("length"))
-                        .distinct())
-    blocks = max(1, -(-seeds.count() // block_rows))
-    spread = _seeded(docs.select("doc_id", words("text").alias("words")))
-    hits = None
-    for block in range(blocks):
-        part = seeds.filter(F.pmod(F.xxhash64("hash", "item_id", "item_at"), F.lit(blocks)) == block)
-        found = spread.join(F.broadcast(part), "hash")
-        hits = found if hits is None else hits.union(found)
-    first = F.col("at") - F.col("item_at")
-    beside = F.transform(F.sequence(F.lit(0), F.col("length") - 1),
-                         lambda i: F.when(first + i >= 0, F.get("words", F.greatest(first + i, F.lit(0)))))
-    aligned = hits.select("doc_id", "item_id", first.alias("first_word"), beside.alias("beside")).distinct()
+    seeds = materialize(_seeded(items, "item_id").withColumnRenamed("at", "item_at").distinct())
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
+    spread = _seeded(keyed.select("_key", words("text").alias("words")), "_key").drop("length")
+    hits = materialize(_in_blocks(seeds, block_rows, lambda part: spread.join(part, "hash")).select(
+        "_key", "item_id", "length", (F.col("at") - F.col("item_at")).alias("first_word")).distinct())
+    found = _in_blocks(hits, block_rows, lambda part: keyed.join(part, "_key")).withColumn("words", words("text"))
+    beside = F.transform(F.sequence(F.lit(0), F.col("length") - 1), lambda i: F.when(
+        F.col("first_word") + i >= 0, F.get("words", F.greatest(F.col("first_word") + i, F.lit(0)))))
+    aligned = found.select("doc_id", "item_id", "first_word", beside.alias("beside")).distinct()
     same = F.zip_with("beside", "words", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     span = F.least(F.lit(window), F.size("same"))
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("same") - span + 1), lambda i: F.aggregate(

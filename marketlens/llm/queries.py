@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import decontaminate, exact, language_id, licenses, mixing, pages, simhash, toxicity
+from marketlens.llm import decontaminate, exact, language_id, language_model, licenses, mixing, pages, simhash, toxicity
 from marketlens.sources.tables import table_path
 
 #: Words in a SimHash shingle, and bits in which near copies may differ.
@@ -54,3 +54,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.document_toxicity(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a language model of the corpus."""
+    return language_model.score_documents(corpus_table(spark, folder, "documents"))
