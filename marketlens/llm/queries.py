@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import decontaminate, exact, language_id, language_model, licenses, mixing, pages, simhash, toxicity
+from marketlens.llm import (decontaminate, exact, language_id, language_model, licenses, mixing, pages, passages, simhash,
+                            toxicity)
 from marketlens.sources.tables import table_path
 
 #: Words in a SimHash shingle, and bits in which near copies may differ.
@@ -59,3 +60,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a language model of the corpus."""
     return language_model.score_documents(corpus_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing passages of earlier documents leaves of every document."""
+    return passages.repeat_report(corpus_table(spark, folder, "documents"))
