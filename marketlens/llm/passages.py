@@ -11,6 +11,8 @@ of each is its owner.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -100,24 +102,30 @@ def window_owners(parts: list[bytes], owners: list[int]) -> list[np.ndarray]:
 
 
 def _owned(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Sort the segments of whole keys, about ``size`` bytes at a time."""
+    """Sort the segments of whole keys, about ``size`` bytes at a time. The only
+    segment of a key has no equal windows elsewhere, so it owns its own."""
     schema = pa.schema([("segment", pa.binary()), ("owners", pa.list_(pa.int64()))])
-    held: list[tuple[bytes, int]] = []
-    weight, last = 0, None
-
-    def sort() -> pa.RecordBatch:
-        parts, owners = [p for p, _ in held], [o for _, o in held]
-        return output({"segment": parts, "owners": window_owners(parts, owners)}, schema)
-
-    for batch in batches:
-        for key, part, owner in zip(*(batch[c].to_pylist() for c in ("key", "segment", "owner"))):
-            if weight > size and key != last:
-                yield sort()
-                held, weight = [], 0
-            held.append((part, owner))
-            weight, last = weight + len(part), key
-    if held:
-        yield sort()
+    rows = ((key, part, owner) for batch in batches
+            for key, part, owner in zip(*(batch[c].to_pylist() for c in ("key", "segment", "owner"))))
+    parts, owners, out, weight = [], [], {"segment": [], "owners": []}, 0
+    for _, group in groupby(rows, itemgetter(0)):
+        _, found, whose = zip(*group)
+        if len(found) == 1:
+            out["segment"] += found
+            out["owners"].append([whose[0]] * (len(found[0]) - LENGTH + 1))
+        else:
+            parts += found
+            owners += whose
+        weight += sum(map(len, found))
+        if weight > size:
+            yield _sorted(parts, owners, out, schema)
+            parts, owners, out, weight = [], [], {"segment": [], "owners": []}, 0
+    yield _sorted(parts, owners, out, schema)
+
+
+def _sorted(parts: list[bytes], owners: list[int], alone: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
+    found = window_owners(parts, owners) if parts else []
+    return output({"segment": alone["segment"] + parts, "owners": alone["owners"] + found}, schema)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
