@@ -63,7 +63,3 @@ def exact_mean(total, count, scale: int, total_scale: int = 0,
                dtype: DecimalType | None = None) -> Column:
     """Mean from a sum and a count, rounded once; NULL when the count is zero."""
     return round_div(total, count, scale, total_scale, 0, dtype)
-
-
-def decimal_type(precision: int, scale: int) -> DecimalType:
-    return DecimalType(precision, scale)

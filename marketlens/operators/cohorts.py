@@ -11,12 +11,6 @@ from marketlens.functions.numeric import pct
 from marketlens.functions.time import month_offset, month_start
 
 
-def assign_cohorts(df: DataFrame, entity: str, ts: str) -> DataFrame:
-    """One row per entity: its first time and the month that starts it."""
-    return df.groupBy(entity).agg(F.min(ts).alias("first_time")).withColumn(
-        "cohort_month", month_start(F.col("first_time")))
-
-
 def cohort_activity(df: DataFrame, entity: str, ts: str, active_col: str = "active") -> DataFrame:
     """Distinct active entities per (cohort_month, period_number).
 

@@ -19,18 +19,10 @@ LATE_8 = "Over a week late"
 FALLBACK = "On time"
 
 
-def delay_bucket(delay: Column, early: Column) -> Column:
-    """Bucket by the original rule list. Its early-days test for 0 comes before
-    the late tests, and early days are floored at 0, so every late order is
-    labelled on time; the later rules are kept but cannot match."""
-    return label_by_rules([
-        (early >= 3, EARLY_3),
-        (early.between(1, 2), EARLY_1_2),
-        (early == 0, ON_TIME),
-        (delay.between(1, 3), LATE_1_3),
-        (delay.between(4, 7), LATE_4_7),
-        (delay > 7, LATE_8),
-    ], FALLBACK)
+def delay_bucket(early: Column) -> Column:
+    """Three buckets by whole days early; a late delivery has none and so counts
+    as on time."""
+    return F.when(early > 2, EARLY_3).when(early > 0, EARLY_1_2).otherwise(ON_TIME)
 
 
 def split_late_bucket(delay: Column) -> Column:
@@ -54,7 +46,7 @@ def delivery_delays(df: DataFrame, actual: str = "order_delivered_customer_date"
     early = F.greatest(F.lit(0), whole_days(F.col(promised), F.col(actual)))
     return (df.withColumn("delay_days", delay.cast("int"))
             .withColumn("delivered_early_days", early.cast("int"))
-            .withColumn("bucket", delay_bucket(F.col("delay_days"), F.col("delivered_early_days")))
+            .withColumn("bucket", delay_bucket(F.col("delivered_early_days")))
             .withColumn("bucket_split", split_late_bucket(F.col("delay_days"))))
 
 

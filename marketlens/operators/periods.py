@@ -17,19 +17,6 @@ def period_key(ts: Column, grain: str = "month") -> Column:
     return GRAINS[grain](ts)
 
 
-def period_totals(df: DataFrame, ts: str, value: str, period_col: str = "period",
-                  grain: str = "month", row_count: str | None = None,
-                  distinct: dict[str, str] | None = None, value_col: str | None = None) -> DataFrame:
-    """Sum of ``value`` per period, with an optional row count and exact
-    distinct counts (``{output: column}``); periods without rows are absent."""
-    aggs = [F.sum(value).alias(value_col or value)]
-    if row_count:
-        aggs.insert(0, F.count(F.lit(1)).alias(row_count))
-    for out, col in (distinct or {}).items():
-        aggs.append(F.count_distinct(col).alias(out))
-    return df.groupBy(period_key(F.col(ts), grain).alias(period_col)).agg(*aggs)
-
-
 def period_growth(df: DataFrame, period: str, value: str, prev_col: str, growth_col: str,
                   running_col: str, value_scale: int = 2, growth_scale: int = 1,
                   growth_type: DecimalType = DecimalType(12, 1)) -> DataFrame:

@@ -4,37 +4,27 @@
 task. The operators here produce the same numbers while the work stays spread
 over the cluster:
 
-1. The input is materialised once (it is read several times below) and
-   counted. An input that fits one range (``rows_per_range`` rows) is
-   numbered by one ordered window: its size is proven by the count.
-2. Otherwise a bounded sample of the sort keys, extended by a unique
-   tie-breaker, yields literal range boundaries; a binary ``CASE`` tree
-   assigns each row its range, so one hot value (say, one purchase for most
-   persons) is split across ranges by the tie-breaker. Past ``max_ranges``
-   ranges, Spark's range partitioner cuts the order instead and the range
-   numbers are materialised with the rows.
-3. Rows (or weights) are counted per range; a prefix sum over the ranges
-   gives each range its starting offset, which is broadcast back (one row
-   per range).
-4. Inside a range, a window partitioned by the range adds the local
-   position or running sum to the offset.
-
-Because the ranges are fixed once (literal boundaries, or numbers stored
-with the rows), every later evaluation of the plan assigns the same ranges,
-so positions agree across branches and after recomputation.
+1. The input is stored and counted, and Spark's range partitioner cuts its
+   order into ranges of about ``rows_per_range`` rows. The sort keys end with a
+   unique tie-breaker, so one hot value (say, one purchase for most persons)
+   spreads over several ranges. The range numbers are stored with the rows, so
+   every later reading sees the same ranges.
+2. Rows (or weights) are summed per range; a running sum over the ranges gives
+   each its starting offset, which is broadcast back (one row per range).
+3. Inside a range, a window partitioned by the range adds the local position
+   or running sum to the offset.
+
+The plan is the same for every size; a small input has a single range.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from marketlens.session import materialize
 
@@ -69,108 +59,15 @@ def desc(column: str, nulls_first: bool | None = None) -> SortKey:
     return SortKey(column, False, nulls_first)
 
 
-def _nan_last(value):
-    """Spark orders NaN above every other floating value; so does this key."""
-    if isinstance(value, float):
-        return (1, 0.0) if math.isnan(value) else (0, value)
-    return value
-
-
-def _compare(keys: Sequence[SortKey], a: tuple, b: tuple) -> int:
-    for key, x, y in zip(keys, a, b):
-        if x is None and y is None:
-            continue
-        x, y = _nan_last(x), _nan_last(y)
-        if x is None:
-            return -1 if key.nulls_lead else 1
-        if y is None:
-            return 1 if key.nulls_lead else -1
-        if x == y:
-            continue
-        less = x < y
-        if not key.ascending:
-            less = not less
-        return -1 if less else 1
-    return 0
-
-
-def _literal(value) -> Column:
-    """A boundary value as a literal; zone-free timestamps go through text so
-    no session zone is applied."""
-    if isinstance(value, dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast(TimestampNTZType())
-    return F.lit(value)
-
-
-def _at_or_after(keys: Sequence[SortKey], bound: tuple) -> Column:
-    """Row key >= ``bound`` in the order given by ``keys`` (lexicographic)."""
-    expr: Column = F.lit(True)
-    for key, value in reversed(list(zip(keys, bound))):
-        col = F.col(key.column)
-        if value is None:
-            equal = col.isNull()
-            after = col.isNotNull() if key.nulls_lead else F.lit(False)
-        else:
-            lit = _literal(value)
-            strictly = (col > lit) if key.ascending else (col < lit)
-            equal = F.coalesce(col == lit, F.lit(False))
-            after = F.coalesce(strictly, F.lit(False))
-            if not key.nulls_lead:
-                after = after | col.isNull()
-        expr = after | (equal & expr)
-    return expr
-
-
-def _range_expr(keys: Sequence[SortKey], bounds: list[tuple]) -> Column:
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_at_or_after(keys, bounds[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
-
-    return search(0, len(bounds))
-
-
-def _sample(src: DataFrame, columns: list[str], n: int, ranges: int, per_range_sample: int,
-            seed: int) -> list[tuple]:
-    fraction = min(1.0, ranges * per_range_sample / max(n, 1))
-    sample = src.select(*columns)
-    if fraction < 1.0:
-        sample = sample.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return [tuple(r) for r in sample.collect()]
-
-
-def _boundaries(rows: list[tuple], keys: Sequence[SortKey], ranges: int) -> list[tuple]:
-    rows = sorted(rows, key=functools.cmp_to_key(lambda a, b: _compare(keys, a, b)))
-    bounds: list[tuple] = []
-    if not rows:
-        return bounds
-    for i in range(1, ranges):
-        candidate = rows[min(len(rows) - 1, (i * len(rows)) // ranges)]
-        if not bounds or _compare(keys, bounds[-1], candidate) < 0:
-            bounds.append(candidate)
-    return bounds
-
-
 def assign_ranges(src: DataFrame, keys: Sequence[SortKey], range_col: str,
-                  rows_per_range: int = 2_000_000, max_ranges: int = 256,
-                  per_range_sample: int = 64, seed: int = 17) -> tuple[DataFrame, int]:
+                  rows_per_range: int = 2_000_000) -> tuple[DataFrame, int]:
     """Add ``range_col``: the index of the contiguous slice of the order of
-    ``keys`` that holds each row, from literal boundaries taken from a bounded
-    sample (or, past ``max_ranges`` slices, from Spark's range partitioner,
-    materialised). ``src`` should be materialised; returns the frame and its
-    count."""
+    ``keys`` that holds each row, stored with the rows. ``src`` should be
+    materialised; returns the frame and its count."""
     n = src.count()
-    wanted = max(1, math.ceil(n / rows_per_range))
-    if wanted > max_ranges:
-        ranged = src.repartitionByRange(wanted, *[k.order() for k in keys])
-        return materialize(ranged.withColumn(range_col, F.spark_partition_id())), n
-    ranges = wanted
-    bounds: list[tuple] = []
-    if ranges > 1:
-        rows = _sample(src, [k.column for k in keys], n, ranges, per_range_sample, seed)
-        bounds = _boundaries(rows, keys, ranges)
-    return src.withColumn(range_col, _range_expr(keys, bounds) if bounds else F.lit(0)), n
+    ranges = max(1, math.ceil(n / rows_per_range))
+    ranged = src.repartitionByRange(ranges, *[k.order() for k in keys])
+    return materialize(ranged.withColumn(range_col, F.spark_partition_id())), n
 
 
 @dataclass(frozen=True)
@@ -182,62 +79,21 @@ class PositionSpec:
     weight: str | None = None
 
 
-def add_positions_multi(df: DataFrame, specs: Sequence[PositionSpec],
-                        rows_per_range: int = 2_000_000, max_ranges: int = 256,
-                        per_range_sample: int = 64, seed: int = 17,
+def add_positions_multi(df: DataFrame, specs: Sequence[PositionSpec], rows_per_range: int = 2_000_000,
                         materialized: bool = False) -> tuple[DataFrame, int]:
-    """Add one global numbering per spec (see :func:`add_positions`).
-
-    The input is materialised, counted and sampled once for all specs; each
-    spec then costs one shuffle by its ranges. Up to ``max_ranges`` ranges
-    get literal boundaries; beyond that the rows are range-partitioned by
-    Spark into ``n / rows_per_range`` slices and the slice numbers are
-    materialised, so slices stay bounded however large the input grows.
-    """
-    src = df if materialized else materialize(df)
-    n = src.count()
-    wanted = max(1, math.ceil(n / rows_per_range))
-    if wanted > max_ranges:
-        return _positions_by_partitioner(src, specs, wanted), n
-    ranges = wanted
-    if ranges == 1:
-        # The counted input fits one range: a single ordered window gives the
-        # same numbers with fewer stages.
-        out = src
-        for spec in specs:
-            w = Window.orderBy(*[k.order() for k in spec.keys])
-            value = (F.sum(spec.weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-                     if spec.weight else F.row_number().over(w))
-            out = out.withColumn(spec.column, value)
-        return out, n
-    columns: list[str] = []
+    """Add one global numbering per spec (see :func:`add_positions`). Each costs
+    one shuffle by its ranges."""
+    out = df if materialized else materialize(df)
+    n = 0
     for spec in specs:
-        for key in spec.keys:
-            if key.column not in columns:
-                columns.append(key.column)
-    rows = _sample(src, columns, n, ranges, per_range_sample, seed) if ranges > 1 else []
-    out = src
-    for i, spec in enumerate(specs):
-        idx = [columns.index(k.column) for k in spec.keys]
-        bounds = _boundaries([tuple(r[j] for j in idx) for r in rows], spec.keys, ranges)
-        range_col = f"{RANGE_COL}{i}"
-        range_expr = _range_expr(spec.keys, bounds) if bounds else F.lit(0)
+        ranged, n = assign_ranges(out, spec.keys, RANGE_COL, rows_per_range)
         amount = F.col(spec.weight) if spec.weight else F.lit(1)
-        totals = src.groupBy(range_expr.alias(range_col)).agg(F.sum(amount).alias("_range_total"))
-        offsets = totals.select(
-            range_col,
-            F.coalesce(F.sum("_range_total").over(
-                Window.orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0)).alias("_range_start"))
-        local = Window.partitionBy(range_col).orderBy(*[k.order() for k in spec.keys])
-        if spec.weight:
-            inside = F.sum(amount).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        else:
-            inside = F.row_number().over(local)
-        out = (out.withColumn(range_col, range_expr)
-               .join(F.broadcast(offsets), range_col)
+        local = Window.partitionBy(RANGE_COL).orderBy(*[k.order() for k in spec.keys])
+        inside = (F.sum(amount).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                  if spec.weight else F.row_number().over(local))
+        out = (ranged.join(F.broadcast(_offsets(ranged, RANGE_COL, amount)), RANGE_COL)
                .withColumn(spec.column, F.col("_range_start") + inside)
-               .drop(range_col, "_range_start"))
+               .drop(RANGE_COL, "_range_start"))
     return out, n
 
 
@@ -250,28 +106,6 @@ def _offsets(ranged: DataFrame, range_col: str, amount: Column) -> DataFrame:
             F.lit(0)).alias("_range_start"))
 
 
-def _positions_by_partitioner(src: DataFrame, specs: Sequence[PositionSpec], slices: int) -> DataFrame:
-    """Numbering for inputs too large for literal boundaries: Spark's range
-    partitioner cuts the order into ``slices`` parts, the part number is
-    written once with the rows (the partitioner samples, so a second
-    evaluation could cut differently), and offsets per part are prefix sums
-    over at most ``slices`` rows."""
-    out = src
-    for i, spec in enumerate(specs):
-        range_col = f"{RANGE_COL}{i}"
-        order = [k.order() for k in spec.keys]
-        ranged = materialize(out.repartitionByRange(slices, *order)
-                             .withColumn(range_col, F.spark_partition_id()))
-        amount = F.col(spec.weight) if spec.weight else F.lit(1)
-        local = Window.partitionBy(range_col).orderBy(*order)
-        inside = (F.sum(amount).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-                  if spec.weight else F.row_number().over(local))
-        out = (ranged.join(F.broadcast(_offsets(ranged, range_col, amount)), range_col)
-               .withColumn(spec.column, F.col("_range_start") + inside)
-               .drop(range_col, "_range_start"))
-    return out
-
-
 def add_positions(df: DataFrame, keys: Sequence[SortKey], position_col: str = "position",
                   weight: str | None = None, materialized: bool = False,
                   **options) -> tuple[DataFrame, int]:
@@ -327,23 +161,6 @@ def add_value_ranks(df: DataFrame, value: str, descending: bool = True,
     on the value (NULL-safe).
     """
     key = SortKey(value, not descending, nulls_first)
-    n = df.count()
-    if n <= options.get("rows_per_range", 2_000_000):
-        # Small enough (by count) for one ordered window per rank.
-        nulls_lowest = key.nulls_lead != descending
-        lowest_first = Window.orderBy(F.col(value).asc_nulls_first() if nulls_lowest
-                                      else F.col(value).asc_nulls_last())
-        ordered = Window.orderBy(key.order())
-        out = df
-        if rank_col:
-            out = out.withColumn(rank_col, F.rank().over(ordered).cast("long"))
-        if dense_col:
-            out = out.withColumn(dense_col, F.dense_rank().over(ordered).cast("long"))
-        if lower_col:
-            out = out.withColumn(lower_col, (F.rank().over(lowest_first) - 1).cast("long"))
-        if rows_col:
-            out = out.withColumn(rows_col, F.lit(n).cast("long"))
-        return out
     hist = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")))
     ranked, _ = add_positions_multi(
         hist, [PositionSpec("_cum", (key,), "_cnt"), PositionSpec("_dense", (key,))],

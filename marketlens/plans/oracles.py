@@ -61,18 +61,16 @@ WEEKLY_REVENUE_GROWTH = _revenue_by_period("week", "week_start", "prev_week_reve
 PREVIEW_REPORT = f"SELECT * FROM ({MONTHLY_REVENUE}) ORDER BY month LIMIT 5"
 
 COHORT_RETENTION = f"""
-WITH p AS (
-    SELECT c.customer_unique_id AS person, {_month('o.order_purchase_timestamp')} AS m
-    FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id WHERE {DELIVERED}),
-f AS (SELECT person, MIN(m) AS cohort FROM p GROUP BY person),
-a AS (SELECT f.cohort, (year(p.m) - year(f.cohort)) * 12 + month(p.m) - month(f.cohort) AS period,
-             COUNT(DISTINCT p.person) AS n
-      FROM p JOIN f ON p.person = f.person GROUP BY 1, 2),
-s AS (SELECT cohort, n AS size FROM a WHERE period = 0)
-SELECT a.cohort AS cohort_month, CAST(period AS INTEGER) AS period_number,
-       CAST(n AS BIGINT) AS retained_customers, CAST(size AS BIGINT) AS cohort_size,
-       CAST({_div('100 * n', 'size', 2)} AS DECIMAL(5,2)) AS retention_pct
-FROM a JOIN s ON a.cohort = s.cohort ORDER BY 1, 2
+WITH active AS (
+    SELECT DISTINCT c.customer_unique_id AS person, {_month('o.order_purchase_timestamp')} AS month
+    FROM shop_orders o JOIN customers c USING (customer_id) WHERE {DELIVERED}),
+placed AS (SELECT month, MIN(month) OVER (PARTITION BY person) AS cohort_month FROM active),
+counted AS (SELECT cohort_month, datediff('month', cohort_month, month) AS period, COUNT(*) AS n
+            FROM placed GROUP BY ALL)
+SELECT cohort_month, CAST(period AS INTEGER) AS period_number, CAST(n AS BIGINT) AS retained_customers,
+       CAST(MAX(n) OVER cohort AS BIGINT) AS cohort_size,
+       CAST({_div('100 * n', 'MAX(n) OVER cohort', 2)} AS DECIMAL(5,2)) AS retention_pct
+FROM counted WINDOW cohort AS (PARTITION BY cohort_month) ORDER BY ALL
 """
 
 _PERSON_ITEMS = f"""
@@ -173,17 +171,16 @@ FROM g ORDER BY q
 """
 
 REPEAT_FUNNEL = f"""
-WITH s AS (SELECT c.customer_unique_id AS person,
-                  ROW_NUMBER() OVER (PARTITION BY c.customer_unique_id
-                                     ORDER BY o.order_purchase_timestamp, o.order_id) AS n
-           FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id WHERE {DELIVERED}),
-f AS (SELECT n AS order_number, COUNT(DISTINCT person) AS k FROM s WHERE n <= 10 GROUP BY 1),
-w AS (SELECT order_number, k, FIRST_VALUE(k) OVER (ORDER BY order_number) AS total,
-             LAG(k) OVER (ORDER BY order_number) AS prev FROM f)
-SELECT CAST(order_number AS INTEGER) AS order_number, CAST(k AS BIGINT) AS customers_at_this_order,
-       CAST({_div('100 * k', 'total', 2)} AS DECIMAL(5,2)) AS pct_of_all_customers,
-       CAST({_div('100 * (prev - k)', 'prev', 2)} AS DECIMAL(5,2)) AS step_dropoff_pct
-FROM w ORDER BY 1
+WITH totals AS (SELECT COUNT(*) AS orders FROM shop_orders o JOIN customers c USING (customer_id)
+                WHERE {DELIVERED} GROUP BY c.customer_unique_id),
+reached AS (SELECT step, (SELECT COUNT(*) FROM totals WHERE orders >= step) AS k,
+                   (SELECT COUNT(*) FROM totals WHERE orders >= step - 1) AS before,
+                   (SELECT COUNT(*) FROM totals) AS everyone
+            FROM range(1, 11) AS steps(step))
+SELECT CAST(step AS INTEGER) AS order_number, CAST(k AS BIGINT) AS customers_at_this_order,
+       CAST({_div('100 * k', 'everyone', 2)} AS DECIMAL(5,2)) AS pct_of_all_customers,
+       CASE WHEN step > 1 THEN CAST({_div('100 * (before - k)', 'before', 2)} AS DECIMAL(5,2)) END AS step_dropoff_pct
+FROM reached WHERE k > 0 ORDER BY step
 """
 
 CUSTOMER_COHORTS = f"""

@@ -11,11 +11,14 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.session import output_root
 
 MARKER = "_COMPLETE"
+#: Stands for a quoted empty field while CSV is read, as an unquoted one is null.
+EMPTY_TEXT = "\x00"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -90,6 +93,7 @@ def export_frame(df: DataFrame, folder: str, fmt: str = "parquet",
         writer.parquet(folder)
     elif fmt == "csv":
         (writer.option("header", True).option("nullValue", "").option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .option("quoteAll", False).option("escape", '"').option("dateFormat", "yyyy-MM-dd")
          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(folder))
     else:
@@ -100,9 +104,12 @@ def read_export(spark: SparkSession, folder: str, schema: StructType, fmt: str =
     """Read an export back with the report's schema."""
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(folder)
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("mode", "FAILFAST").csv(folder))
+    rows = (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("escape", '"').option("nullValue", "").option("emptyValue", EMPTY_TEXT)
+            .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .option("mode", "FAILFAST").csv(folder))
+    return rows.select([F.when(F.col(f.name) != EMPTY_TEXT, F.col(f.name)).when(F.col(f.name).isNotNull(), "").alias(f.name)
+                        if f.dataType.typeName() == "string" else F.col(f.name) for f in schema])
 
 
 def publish_complete(df: DataFrame, folder: str, info: dict | None = None) -> int:

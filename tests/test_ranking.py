@@ -15,8 +15,8 @@ from marketlens.operators.ranking import (add_positions, add_tiles, add_value_ra
                                           exact_percentile)
 from marketlens.operators.sequence import sequence_events
 
-SMALL_RANGES = {"rows_per_range": 97, "per_range_sample": 40}
-PARTITIONER = {"rows_per_range": 97, "max_ranges": 4}
+SMALL_RANGES = {"rows_per_range": 97}
+PARTITIONER = {"rows_per_range": 211}
 PATHS = [pytest.param(SMALL_RANGES, id="ranges"), pytest.param({}, id="one-window"),
          pytest.param(PARTITIONER, id="partitioner")]
 
