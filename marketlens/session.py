@@ -94,13 +94,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    _STORED.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete one intermediate table, as returned by :func:`materialize`, that
+    nothing will read again."""
+    names = {file.rsplit("/", 2)[-2] for file in stored.inputFiles()}
+    for path in [p for p in _STORED if p.rsplit("/", 1)[-1] in names]:
+        _delete(stored.sparkSession, path)
+
+
 def release_materialized(spark: SparkSession) -> int:
     """Delete the intermediate tables this process has written and return
     their number. Call it once results that read them are stored."""
     count = len(_STORED)
-    while _STORED:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_STORED.pop())
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    for path in list(_STORED):
+        _delete(spark, path)
     return count
 
 

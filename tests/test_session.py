@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from marketlens.session import checkpoint_dir, materialize, release_materialized
+from marketlens.session import checkpoint_dir, discard, materialize, release_materialized
 
 
 def stored_folders(spark) -> set[str]:
@@ -27,3 +27,11 @@ def test_release_deletes_the_folders(spark):
     assert len(stored_folders(spark) - known) == 1
     assert release_materialized(spark) == 1
     assert stored_folders(spark) == known
+
+
+def test_discard_deletes_one_table(spark):
+    first, second = materialize(spark.range(5)), materialize(spark.range(7))
+    known = stored_folders(spark)
+    discard(first)
+    assert len(known - stored_folders(spark)) == 1
+    assert second.count() == 7
