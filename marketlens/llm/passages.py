@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.suffixes import suffix_array
 from marketlens.llm.text import ROW, output, utf8
-from marketlens.session import materialize
+from marketlens.session import discard, materialize
 
 LENGTH = 50
 PART = 20
@@ -168,6 +168,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = materialize(rows.join(wanted, F.col(ROW) == F.col("_row_shared"))
                         .select(ROW, F.coalesce("doc_id", F.lit(NOBODY)).alias("doc_id"), "text", "shared")
                         .mapInArrow(_shared_segments, f"{ROW} long, doc_id long, key long, start long, segment binary"))
+    discard(keys)
     owned = materialize(found.groupBy("key", "segment").agg(F.min("doc_id").alias("owner"))
                         .repartition("key").sortWithinPartitions("key")
                         .mapInArrow(_owned, "segment binary, owners array<long>"))
