@@ -2,6 +2,7 @@
 
     python -m marketlens list
     python -m marketlens run monthly_revenue --source /data/shop [--out /data/reports/monthly] [--format csv]
+    python -m marketlens run seller_scorecard --source /data/shop --set min_orders=5
     python -m marketlens suite --source /data/shop --out /data/reports
 
 Spark settings come from the usual ``spark-submit``/``SPARK_CONF`` mechanisms;
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from marketlens import jobs
@@ -28,6 +30,17 @@ def job_names() -> list[str]:
     return sorted(names)
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """``name=value`` with the value as JSON (numbers, true, false) or else plain text."""
+    name, found, value = text.partition("=")
+    if not found:
+        raise argparse.ArgumentTypeError(f"expected name=value, not {text!r}")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marketlens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -38,6 +51,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--rows", type=int, default=20)
+    run.add_argument("--set", type=parameter, action="append", default=[], metavar="NAME=VALUE",
+                     help="a parameter of the job")
     run.add_argument("--master")
     suite = sub.add_parser("suite")
     suite.add_argument("--source", required=True)
@@ -52,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "suite":
         jobs.run_report_suite(spark, args.source, args.out).show(truncate=False)
         return 0
-    result = getattr(jobs, args.job)(spark, args.source)
+    result = getattr(jobs, args.job)(spark, args.source, **dict(args.set))
     if args.out:
         from marketlens.sources.sinks import export_frame
         export_frame(result, args.out, args.format)

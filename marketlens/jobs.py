@@ -6,6 +6,9 @@ output root (``spark.marketlens.output.dir``, else the warehouse folder) in
 a folder tagged by the source folder, registered as a temporary view of the
 same name and returned as read back. Other default output folders carry the
 same tag, so runs over different sources never overwrite each other.
+
+Reports take their own parameters by name, e.g.
+``seller_scorecard(spark, folder, min_orders=5)``.
 """
 
 from __future__ import annotations
@@ -20,9 +23,9 @@ from marketlens.plans import (catalog, customer_value, delivery, fulfilment, geo
                               quality, retention, revenue, sellers)
 from marketlens.session import output_root
 from marketlens.sources import sinks
-from marketlens.sources.tables import ShopTables, load_tables
+from marketlens.sources.tables import ShopTables, load_tables, source_version
 
-Plan = Callable[[ShopTables], DataFrame]
+Plan = Callable[..., DataFrame]
 
 # The ten core reports with their sort order (built lazily, as columns need
 # an active session), run by the report suite.
@@ -53,9 +56,9 @@ def _tables(spark: SparkSession, source_dir: str) -> ShopTables:
 
 
 def _published(name: str, plan: Plan, sort: Callable[[], tuple]) -> Callable[[SparkSession, str], DataFrame]:
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+    def job(spark: SparkSession, source_dir: str, **parameters) -> DataFrame:
         root = f"{output_root(spark)}/tables/{source_tag(source_dir)}"
-        return sinks.publish_table(plan(_tables(spark, source_dir)), name, root=root, sort=sort())
+        return sinks.publish_table(plan(_tables(spark, source_dir), **parameters), name, root=root, sort=sort())
     job.__name__ = name
     job.__doc__ = f"Run ``{name}`` over the tables in ``source_dir`` and keep it as a table.\n\n" + (
         plan.__doc__ or "")
@@ -78,8 +81,8 @@ payment_mix = _published("payment_mix", *CORE_REPORTS["payment_mix"])
 
 
 def _plain(plan: Plan) -> Callable[[SparkSession, str], DataFrame]:
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return plan(_tables(spark, source_dir))
+    def job(spark: SparkSession, source_dir: str, **parameters) -> DataFrame:
+        return plan(_tables(spark, source_dir), **parameters)
     job.__name__ = plan.__name__
     job.__doc__ = plan.__doc__
     return job
@@ -197,7 +200,7 @@ def export_report(spark: SparkSession, source_dir: str, folder: str | None = Non
 
 
 def load_source_tables(spark: SparkSession, source_dir: str, target_dir: str | None = None,
-                       fmt: str = "parquet") -> DataFrame:
+                       fmt: str | None = None) -> DataFrame:
     """Load the eight raw tables (Parquet or CSV) into typed Parquet tables
     under ``target_dir`` and report rows and declared columns per table."""
     from marketlens.sources.loading import load_source_tables as load
@@ -213,12 +216,14 @@ def run_report_suite(spark: SparkSession, source_dir: str, out_dir: str | None =
     reports run at the same time from separate threads, so Spark overlaps
     their jobs. A report is published with a completion marker after its
     rows are written; on a rerun, reports with a marker are skipped, so a
-    stopped suite resumes where it stopped. Returns one row per report with
-    the rows written.
+    stopped suite resumes where it stopped. The marker names the state of the
+    source files, so every report runs again once they have changed. Returns one
+    row per report with the rows written.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     root = _job_folder(spark, "report_suite", out_dir, source_dir)
+    version = source_version(spark, source_dir)
     t = _tables(spark, source_dir)
     for name in ("orders", "customers", "items", "reviews", "payments", "products", "translation"):
         getattr(t, name)
@@ -226,9 +231,10 @@ def run_report_suite(spark: SparkSession, source_dir: str, out_dir: str | None =
     def run(name: str) -> tuple[str, int]:
         plan, sort = CORE_REPORTS[name]
         folder = f"{root}/{name}"
-        rows = sinks.completed_rows(spark, folder)
+        info = {"report": name, "source": version}
+        rows = sinks.completed_rows(spark, folder, info)
         if rows is None:
-            rows = sinks.publish_complete(plan(t).orderBy(*sort()), folder, {"report": name})
+            rows = sinks.publish_complete(plan(t).orderBy(*sort()), folder, info)
         return name, rows
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.schemas import SCHEMAS
-from marketlens.sources.tables import read_table, table_path
+from marketlens.sources.tables import load_tables, table_path
 
 
 def load_source_tables(spark: SparkSession, source_dir: str, target_dir: str,
-                       fmt: str = "parquet") -> DataFrame:
-    """Load the eight tables from ``source_dir`` into ``<target_dir>/<table>``,
-    register each as a temporary view of its name, and return one row per
+                       fmt: str | None = None) -> DataFrame:
+    """Load the eight tables from ``source_dir`` into ``<target_dir>/<table>.parquet``,
+    where every report can read them (``target_dir`` is then its source), register each as a temporary view of its name, and return one row per
     table with the rows written and the number of declared columns.
 
     A missing declared column fails the job before anything is written for
@@ -25,9 +25,8 @@ def load_source_tables(spark: SparkSession, source_dir: str, target_dir: str,
     """
     counts = []
     for name, schema in SCHEMAS.items():
-        df = read_table(spark, table_path(source_dir, name, fmt), schema, fmt, name)
-        out = f"{target_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(out)
+        out = table_path(target_dir, name)
+        load_tables(spark, source_dir, fmt).table(name).write.mode("overwrite").parquet(out)
         written = spark.read.parquet(out)
         written.createOrReplaceTempView(name)
         counts.append((name, written.count(), len(schema.fields)))

@@ -123,9 +123,11 @@ def publish_complete(df: DataFrame, folder: str, info: dict | None = None) -> in
     return rows
 
 
-def completed_rows(spark: SparkSession, folder: str) -> int | None:
-    """Row count recorded by :func:`publish_complete`, or None when incomplete."""
+def completed_rows(spark: SparkSession, folder: str, info: dict | None = None) -> int | None:
+    """Row count recorded by :func:`publish_complete`, or None when the folder is
+    incomplete or was published with other ``info``."""
     marker = f"{folder}/{MARKER}"
     if not path_exists(spark, marker):
         return None
-    return int(json.loads(read_text(spark, marker))["rows"])
+    found = json.loads(read_text(spark, marker))
+    return int(found["rows"]) if found == {"rows": found["rows"], **(info or {})} else None

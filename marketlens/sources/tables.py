@@ -1,7 +1,7 @@
 """Reading the export tables: by header name, cast to the declared types.
 
 A table lives at ``<folder>/<name>.parquet`` (a file or a folder of part
-files) or ``<folder>/<name>.csv``. Columns bind by name, never by position;
+files) or, where that is missing, at ``<folder>/<name>.csv``. Columns bind by name, never by position;
 undeclared columns are dropped and a missing declared column fails the read.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.sources.schemas import SCHEMAS
+from marketlens.sources.sinks import EMPTY_TEXT, path_exists
 
 
 class MissingColumnError(ValueError):
@@ -24,6 +25,24 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
+def table_format(spark: SparkSession, folder: str, name: str) -> str:
+    """``csv`` for a table that the folder holds only as CSV, else ``parquet``."""
+    if not path_exists(spark, table_path(folder, name)) and path_exists(spark, table_path(folder, name, "csv")):
+        return "csv"
+    return "parquet"
+
+
+def source_version(spark: SparkSession, folder: str) -> str:
+    """A text that changes whenever a file of the source tables in ``folder``
+    is added, removed or replaced. Lists the files without reading them."""
+    paths = [table_path(folder, name, table_format(spark, folder, name)) for name in SCHEMAS]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([path for path in paths if path_exists(spark, path)]))
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(state)).first()
+    return f"{count}:{total}"
+
+
 def bind_columns(df: DataFrame, schema: StructType, table: str = "") -> DataFrame:
     """Select the declared columns by name and cast them to the declared types."""
     present = {c.lower(): c for c in df.columns}
@@ -39,16 +58,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     """Read one table at ``path`` in ``fmt`` (parquet or csv) and bind it to ``schema``.
 
     CSV is read with its header, every field as text, multi-line quoted fields
-    allowed, and empty fields as NULL; the cast then types each column, so an
-    empty number or time becomes NULL rather than shifting columns.
+    allowed, and empty fields as NULL, but a quoted empty text as empty text; the
+    cast then types each column, so an empty number or time becomes NULL rather
+    than shifting columns.
     """
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
         raw = (spark.read.option("header", True).option("multiLine", True)
                .option("escape", '"').option("inferSchema", False)
+               .option("nullValue", "").option("emptyValue", EMPTY_TEXT)
                .option("mode", "FAILFAST").csv(path))
-        raw = raw.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
+        texts = {f.name.lower() for f in schema.fields if f.dataType.typeName() == "string"}
+        raw = raw.select([F.when(F.col(c) != EMPTY_TEXT, F.col(c))
+                          .when(F.col(c).isNotNull(), "" if c.lower() in texts else None).alias(c)
                           for c in raw.columns])
     else:
         raise ValueError(f"unsupported format {fmt!r}")
@@ -56,16 +79,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
 
 
 class ShopTables:
-    """The eight source tables of one data folder, read lazily on first use."""
+    """The eight source tables of one data folder, read lazily on first use,
+    each in the format it is stored in unless ``fmt`` names one."""
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str | None = None):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, table_path(self.folder, name, self.fmt),
-                          SCHEMAS[name], self.fmt, name)
+        fmt = self.fmt or table_format(self.spark, self.folder, name)
+        return read_table(self.spark, table_path(self.folder, name, fmt), SCHEMAS[name], fmt, name)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -103,7 +127,7 @@ class ShopTables:
         return {name: self.table(name) for name in SCHEMAS}
 
 
-def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> ShopTables:
+def load_tables(spark: SparkSession, folder: str, fmt: str | None = None) -> ShopTables:
     return ShopTables(spark, folder, fmt)
 
 

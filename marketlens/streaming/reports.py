@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from marketlens.functions.numeric import exact_mean
-from marketlens.functions.time import hour_start
+from marketlens.functions.time import hour_start, month_start
 from marketlens.operators.facts import DELIVERED, item_value
 from marketlens.sources.schemas import SCHEMAS
+from marketlens.sources.sinks import path_exists
 from marketlens.sources.tables import load_tables, table_path
-from marketlens.streaming.ledger import PART, default_folder, ledger_batch, read_stream
+from marketlens.streaming.ledger import (BATCH, PART, default_folder, ledger_batch, overwrite_partitions,
+                                          read_stream)
 
 RESULT = "result"
 LEDGER = "ledger"
@@ -36,6 +38,8 @@ def _run(stream: DataFrame, folder: str, apply, mode: str = "append") -> None:
 
 def _result(spark: SparkSession, folder: str, schema: StructType, columns: list[str]) -> DataFrame:
     full = StructType(schema.fields + StructType.fromDDL(f"{PART} date").fields)
+    if not path_exists(spark, f"{folder}/{RESULT}"):  # no row has matched so far
+        return spark.createDataFrame([], full).select(*columns)
     return spark.read.schema(full).parquet(f"{folder}/{RESULT}").select(*columns)
 
 
@@ -107,19 +111,19 @@ def hourly_orders(spark: SparkSession, source_dir: str, folder: str | None = Non
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders, delivered orders and item value per one-hour window of
     purchase time, from ``shop_orders`` read as a stream with the item totals
-    of each order looked up (0 without items)."""
+    of each batch's orders looked up (0 without items)."""
     folder = folder or default_folder(spark, "hourly_orders", source_dir)
-    t = load_tables(spark, source_dir)
-    item_totals = t.items.groupBy("order_id").agg(F.sum("price").alias("order_value"))
+    items = load_tables(spark, source_dir).items.select("order_id", "price")
     orders = read_stream(spark, table_path(source_dir, "shop_orders"), SCHEMAS["shop_orders"],
                          max_files_per_trigger)
-    rows = orders.join(item_totals, "order_id", "left").select(
-        hour_start(F.col("order_purchase_timestamp")).alias("window_start"),
-        (F.col("order_status") == DELIVERED).alias("delivered"),
-        F.coalesce("order_value", F.lit(0)).alias("order_value"))
+    rows = orders.select("order_id", hour_start(F.col("order_purchase_timestamp")).alias("window_start"),
+                         (F.col("order_status") == DELIVERED).alias("delivered"))
 
     def partial(df: DataFrame) -> DataFrame:
-        return df.groupBy(F.col("window_start").cast("date").alias("day"), "window_start").agg(
+        totals = (items.join(df.select("order_id"), "order_id", "left_semi")
+                  .groupBy("order_id").agg(F.sum("price").alias("order_value")))
+        valued = df.join(totals, "order_id", "left").withColumn("order_value", F.coalesce("order_value", F.lit(0)))
+        return valued.groupBy(F.col("window_start").cast("date").alias("day"), "window_start").agg(
             F.count(F.lit(1)).alias("orders"), F.count_if("delivered").alias("delivered_orders"),
             F.sum("order_value").alias("item_value"))
 
@@ -136,62 +140,27 @@ def hourly_orders(spark: SparkSession, source_dir: str, folder: str | None = Non
         ["window_start", "orders", "delivered_orders", "item_value"]).orderBy("window_start")
 
 
-def _first_month_transitions():
-    # Built inside a function so the state function ships to Python workers
-    # by value. State per person: the earliest purchase month seen so far, as
-    # months since year 0. Emits (old month, new month) only when it moves.
-    def update(key, frames, state):
-        import pandas as pd
-
-        earliest = None
-        for pdf in frames:
-            low = int(pdf["month_index"].min())
-            earliest = low if earliest is None else min(earliest, low)
-        old = state.get[0] if state.exists else None
-        if earliest is not None and (old is None or earliest < old):
-            state.update((earliest,))
-            yield pd.DataFrame({"person": [key[0]], "old_month": [old], "new_month": [earliest]})
-
-    return update
-
-
 def new_persons_by_month(spark: SparkSession, source_dir: str, folder: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Persons per first delivered purchase month, from ``shop_orders`` read
     as a stream with customers looked up.
 
-    Each person's earliest month is Spark-managed state
-    (``applyInPandasWithState``, checkpointed with the stream). A late order
-    with an earlier month moves its person: the state emits the move, and the
-    ledger records -1 for the old month and +1 for the new one.
+    A streaming minimum keeps each person's earliest month across batches. Every
+    batch records it for the persons it touched, under its own batch id, so a
+    replayed batch replaces its records; the earliest record of a person counts,
+    so a late order moves its person to the earlier month.
     """
     folder = folder or default_folder(spark, "new_persons_by_month", source_dir)
-    t = load_tables(spark, source_dir)
-    people = t.customers.select("customer_id", F.col("customer_unique_id").alias("person"))
+    people = load_tables(spark, source_dir).customers.select("customer_id", F.col("customer_unique_id").alias("person"))
     orders = read_stream(spark, table_path(source_dir, "shop_orders"), SCHEMAS["shop_orders"],
                          max_files_per_trigger)
-    ts = F.col("order_purchase_timestamp")
-    rows = (orders.filter(F.col("order_status") == DELIVERED).join(people, "customer_id")
-            .select("person", (F.year(ts) * 12 + F.month(ts) - 1).alias("month_index")))
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    moves = rows.groupBy("person").applyInPandasWithState(
-        _first_month_transitions(), "person string, old_month int, new_month int",
-        "earliest int", "update", GroupStateTimeout.NoTimeout)
-
-    def month_of(index):
-        return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))
-
-    def partial(df: DataFrame) -> DataFrame:
-        gains = df.select(month_of(F.col("new_month")).alias("month"), F.lit(1).alias("delta"))
-        losses = df.filter(F.col("old_month").isNotNull()).select(
-            month_of(F.col("old_month")).alias("month"), F.lit(-1).alias("delta"))
-        return gains.unionByName(losses).groupBy("month").agg(F.sum("delta").alias("delta"))
-
-    def summarize(ledger: DataFrame) -> DataFrame:
-        return ledger.groupBy("month").agg(F.sum("delta").cast("long").alias("new_persons"))
-
-    _run(moves, folder, lambda df, bid: ledger_batch(
-        df, bid, f"{folder}/{LEDGER}", f"{folder}/{RESULT}", "month", partial, summarize), mode="update")
-    return (_result(spark, folder, StructType.fromDDL("month date, new_persons bigint"),
-                    ["month", "new_persons"])
-            .filter(F.col("new_persons") > 0).orderBy("month"))
+    firsts = (orders.filter(F.col("order_status") == DELIVERED).join(people, "customer_id")
+              .groupBy("person").agg(F.min(month_start(F.col("order_purchase_timestamp"))).alias("month")))
+    ledger = f"{folder}/{LEDGER}"
+    _run(firsts, folder, lambda df, bid: overwrite_partitions(df.withColumn(BATCH, F.lit(bid)), ledger, [BATCH]),
+         mode="update")
+    schema = StructType.fromDDL(f"person string, month date, {BATCH} bigint")
+    records = spark.read.schema(schema).parquet(ledger) if path_exists(spark, ledger) else \
+        spark.createDataFrame([], schema)
+    return (records.groupBy("person").agg(F.min("month").alias("month")).filter("month IS NOT NULL")
+            .groupBy("month").agg(F.count(F.lit(1)).alias("new_persons")).orderBy("month"))

@@ -5,16 +5,18 @@ suite's completion markers."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.sources import sinks
 from marketlens.sources.schemas import SCHEMAS
-from marketlens.sources.tables import MissingColumnError, read_table
+from marketlens.sources.tables import MissingColumnError, read_table, source_version, table_path
 from tests.conftest import data_root
 
 
@@ -90,7 +92,8 @@ def test_report_suite_resumes(spark):
     # a stop after the first report: only its output and marker exist
     plan, sort = jobs.CORE_REPORTS["monthly_revenue"]
     from marketlens.sources.tables import load_tables
-    sinks.publish_complete(plan(load_tables(spark, src)).orderBy(*sort()), f"{out}/monthly_revenue")
+    sinks.publish_complete(plan(load_tables(spark, src)).orderBy(*sort()), f"{out}/monthly_revenue",
+                           {"report": "monthly_revenue", "source": source_version(spark, src)})
     # a half-written report without a marker is redone
     spark.range(3).write.parquet(f"{out}/cohort_retention")
     marker = f"{out}/monthly_revenue/{sinks.MARKER}"
@@ -108,6 +111,34 @@ def test_report_suite_resumes(spark):
     assert revenue == monetary
 
 
+def test_report_suite_follows_changed_tables(spark):
+    src, folder = f"{data_root()}/sf0.001", fresh()
+    for name in SCHEMAS:
+        shutil.copy(f"{src}/{name}.parquet", f"{folder}/{name}.parquet")
+    out = f"{fresh()}/suite"
+    before = dict(jobs.run_report_suite(spark, folder, out).collect())
+    orders = pq.read_table(f"{folder}/shop_orders.parquet")
+    os.chmod(f"{folder}/shop_orders.parquet", 0o644)
+    pq.write_table(orders.slice(0, len(orders) // 3), f"{folder}/shop_orders.parquet")
+    after = dict(jobs.run_report_suite(spark, folder, out).collect())
+    assert 0 < after["rfm_segments"] < before["rfm_segments"]
+    assert after["rfm_segments"] == jobs.rfm_segments(spark, folder).count()
+
+
+def test_reports_read_csv_and_tables_loaded_from_it(spark):
+    src, folder, loaded = f"{data_root()}/sf0.001", fresh(), f"{fresh()}/tables"
+    for name, schema in SCHEMAS.items():
+        sinks.export_frame(read_table(spark, table_path(src, name), schema), table_path(folder, name, "csv"), "csv")
+    want = jobs.seller_scorecard(spark, src, min_orders=5).collect()
+    assert len(want) > len(jobs.seller_scorecard(spark, src).collect())
+    assert jobs.seller_scorecard(spark, folder, min_orders=5).collect() == want
+    jobs.load_source_tables(spark, folder, loaded)
+    assert jobs.seller_scorecard(spark, loaded, min_orders=5).collect() == want
+    for name, schema in SCHEMAS.items():
+        given, back = (read_table(spark, table_path(f, name), schema) for f in (src, loaded))
+        assert given.exceptAll(back).count() == back.exceptAll(given).count() == 0
+
+
 def test_publish_table_registers_view(spark):
     df = spark.createDataFrame([(2, Decimal("1.50")), (1, Decimal("2.00"))], "k int, v decimal(18,2)")
     back = sinks.publish_table(df, "tiny_table", root=fresh(), sort=("k",))

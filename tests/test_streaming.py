@@ -95,3 +95,13 @@ def test_restart_after_new_file_counts_each_row_once(spark, split_source):
     got = streams.review_scores_by_day(spark, source, folder)
     total = got.agg(F.sum("reviews")).first()[0]
     assert total == reviews.count()
+
+
+@pytest.mark.parametrize("job", [streams.daily_revenue, streams.review_scores_by_day, streams.new_persons_by_month,
+                                 streams.hourly_orders])
+def test_empty_stream_has_no_rows(spark, split_source, job):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in TABLES:
+        spark.read.parquet(f"{split_source}/{name}.parquet").limit(0).write.parquet(f"{source}/{name}.parquet")
+    got = job(spark, source, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert got.collect() == [] and got.columns
