@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import (catalog, customer_value, delivery, fulfilment, geography, payments,
-                              quality, retention, revenue, sellers)
+                              quality, retention, revenue, segments, sellers, timelines)
 from marketlens.session import output_root
 from marketlens.sources import sinks
-from marketlens.sources.tables import ShopTables, load_tables, source_version
+from marketlens.sources.tables import ShopTables, load_tables, source_version, table_path
 
 Plan = Callable[..., DataFrame]
 
@@ -129,6 +129,22 @@ fulfilment_latency_by_month = _plain(fulfilment.fulfilment_latency_by_month)
 seller_shipping_compliance = _plain(fulfilment.seller_shipping_compliance)
 freight_by_weight_band = _plain(fulfilment.freight_by_weight_band)
 basket_size_distribution = _plain(quality.basket_size_distribution)
+overdue_open_orders = _plain(fulfilment.overdue_open_orders)
+cohort_spend_curve = _plain(timelines.cohort_spend_curve)
+revenue_maturity = _plain(timelines.revenue_maturity)
+payment_method_switching = _plain(timelines.payment_method_switching)
+seller_reputation_at_purchase = _plain(timelines.seller_reputation_at_purchase)
+seller_review_recovery = _plain(timelines.seller_review_recovery)
+
+
+def market_segment_value(spark: SparkSession, source_dir: str, orders: str = "orders", customers: str = "customer",
+                         buyer: str = "o_custkey", time: str = "o_orderdate", amount: str = "o_totalprice",
+                         customer: str = "c_custkey", segment: str = "c_mktsegment") -> DataFrame:
+    """Value of each market segment from any order and customer table; the
+    default table and column names are those of TPC-H."""
+    return segments.segment_value(
+        spark.read.parquet(table_path(source_dir, orders)), spark.read.parquet(table_path(source_dir, customers)),
+        buyer=buyer, time=time, amount=amount, customer=customer, segment=segment)
 
 
 def delivered_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:

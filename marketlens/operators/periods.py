@@ -35,3 +35,16 @@ def period_growth(df: DataFrame, period: str, value: str, prev_col: str, growth_
                                         growth_scale, value_scale, value_scale, growth_type))
             .withColumn(running_col, F.sum(value).over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+
+def running_steps(cells: DataFrame, key: str, step: str, value: str, running_col: str, last: Column) -> DataFrame:
+    """One row per ``key`` and every step from 0 to ``last``, an aggregate over the
+    key's cells; a step without a cell has value 0. ``running_col`` adds up the
+    value so far. ``cells`` has one row per key and step, both calendar periods,
+    so a key's steps fit in one row."""
+    per_key = cells.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct(step, value))).alias("_cells"), last.cast("int").alias("_last"))
+    steps = per_key.select(key, "_cells", F.explode(F.sequence(F.lit(0), "_last")).alias(step))
+    so_far = Window.partitionBy(key).orderBy(step).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (steps.select(key, step, F.coalesce(F.try_element_at("_cells", F.col(step)), F.lit(0)).alias(value))
+            .withColumn(running_col, F.sum(value).over(so_far)))

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from marketlens.functions.numeric import exact_mean, pct
 from marketlens.functions.rules import band_values
 from marketlens.functions.time import elapsed_seconds, month_start, whole_days
-from marketlens.operators.facts import delivered_orders
+from marketlens.operators.facts import delivered_orders, item_value
 from marketlens.sources.tables import ShopTables
 
 # Parcel weight bands in grams: (operator, upper bound, label), first match.
@@ -20,6 +20,8 @@ WEIGHT_BANDS = (("<", 500, "under 0.5 kg"), ("<", 2000, "0.5-2 kg"), ("<", 5000,
 TOP_WEIGHT_BAND = "10 kg+"
 UNKNOWN_WEIGHT = "unknown"
 
+OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
+
 
 def fulfilment_latency_by_month(t: ShopTables) -> DataFrame:
     """Per purchase month over all orders: orders, approved orders, mean hours
@@ -82,3 +84,22 @@ def freight_by_weight_band(t: ShopTables) -> DataFrame:
         exact_mean(F.sum("freight_value"), F.count("freight_value"), 2, 2, DecimalType(18, 2)).alias("avg_freight"),
         pct(F.sum("freight_value"), F.sum(F.when(F.col("freight_value").isNotNull(), F.col("price"))), 2, 2, 2,
             DecimalType(8, 2)).alias("freight_pct_of_price"))
+
+
+def overdue_open_orders(t: ShopTables, as_of: str | None = None) -> DataFrame:
+    """Orders not delivered by their promised date, the longest overdue first,
+    with where they are stuck and what they are worth. ``as_of`` is a time; by
+    default the latest purchase."""
+    now = F.lit(as_of).cast("timestamp_ntz") if as_of else t.orders.agg(F.max("order_purchase_timestamp")).scalar()
+    promised = F.col("order_estimated_delivery_date")
+    stage = (F.when(F.col("order_delivered_carrier_date").isNotNull(), "with carrier")
+             .when(F.col("order_approved_at").isNotNull(), "with seller").otherwise("awaiting approval"))
+    overdue = (t.orders.filter(F.col("order_status").isin(*OPEN_STATUSES) & F.col("order_delivered_customer_date").isNull())
+               .withColumn("now", now).filter(promised < F.col("now"))
+               .select("order_id", "order_status", stage.alias("stage"),
+                       whole_days(F.col("now"), promised).cast("int").alias("days_overdue")))
+    items = t.items.select("order_id", "seller_id", item_value().alias("value"))
+    return (overdue.join(items, "order_id", "left").groupBy(*overdue.columns)
+            .agg(F.count_distinct("seller_id").alias("sellers"),
+                 F.coalesce(F.sum("value"), F.lit(0)).cast(DecimalType(18, 2)).alias("order_value"))
+            .orderBy(F.desc("days_overdue"), "order_id"))

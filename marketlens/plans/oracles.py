@@ -816,7 +816,112 @@ UNION ALL SELECT 'sellers', COUNT(*), 4 FROM sellers
 UNION ALL SELECT 'product_category_name_translation', COUNT(*), 2 FROM product_category_name_translation
 """
 
+OVERDUE_OPEN_ORDERS = f"""
+WITH late AS (
+    SELECT *, (SELECT MAX(order_purchase_timestamp) FROM shop_orders) AS now FROM shop_orders
+    WHERE order_status IN ('created', 'approved', 'invoiced', 'processing', 'shipped')
+      AND order_delivered_customer_date IS NULL)
+SELECT order_id, order_status,
+       CASE WHEN order_delivered_carrier_date IS NOT NULL THEN 'with carrier'
+            WHEN order_approved_at IS NOT NULL THEN 'with seller' ELSE 'awaiting approval' END AS stage,
+       {_days('now', 'order_estimated_delivery_date')} AS days_overdue,
+       (SELECT COUNT(DISTINCT seller_id) FROM order_items i WHERE i.order_id = late.order_id) AS sellers,
+       CAST(COALESCE((SELECT SUM(price + freight_value) FROM order_items i WHERE i.order_id = late.order_id), 0)
+            AS DECIMAL(18,2)) AS order_value
+FROM late WHERE order_estimated_delivery_date < now
+"""
+
+COHORT_SPEND_CURVE = f"""
+WITH bought AS (
+    SELECT c.customer_unique_id AS person, o.order_id, {_month('o.order_purchase_timestamp')} AS month
+    FROM shop_orders o JOIN customers c USING (customer_id) WHERE {DELIVERED}),
+cohorts AS (SELECT person, MIN(month) AS cohort_month FROM bought GROUP BY person),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM cohorts GROUP BY cohort_month),
+spent AS (SELECT cohort_month, month, SUM(price + freight_value) AS spend
+          FROM bought JOIN cohorts USING (person) JOIN order_items USING (order_id) GROUP BY ALL),
+grid AS (SELECT cohort_month, cohort_size, UNNEST(range(
+             datediff('month', cohort_month, (SELECT MAX(month) FROM bought)) + 1)) AS period FROM sizes),
+filled AS (SELECT g.*, COALESCE(spend, 0) AS spend, SUM(COALESCE(spend, 0)) OVER (
+               PARTITION BY g.cohort_month ORDER BY period) AS total
+           FROM grid g LEFT JOIN spent s ON s.cohort_month = g.cohort_month
+                AND datediff('month', s.cohort_month, s.month) = period)
+SELECT cohort_month, CAST(period AS INTEGER) AS period_number, cohort_size, CAST(spend AS DECIMAL(18,2)) AS period_spend,
+       CAST(total AS DECIMAL(20,2)) AS cumulative_spend,
+       CAST({_div('total', 'cohort_size', 2, 2)} AS DECIMAL(18,2)) AS spend_per_person
+FROM filled
+"""
+
+REVENUE_MATURITY = f"""
+WITH lines AS (
+    SELECT {_month('o.order_purchase_timestamp')} AS month, price + freight_value AS v,
+           GREATEST(datediff('month', o.order_purchase_timestamp, o.order_delivered_customer_date), 0) AS later
+    FROM shop_orders o JOIN customers USING (customer_id) JOIN order_items USING (order_id)
+    WHERE {DELIVERED} AND o.order_delivered_customer_date IS NOT NULL),
+grid AS (SELECT month, COALESCE(SUM(v), 0) AS total, UNNEST(range(MAX(later) + 1)) AS later FROM lines GROUP BY month),
+known AS (SELECT g.*, COALESCE((SELECT SUM(v) FROM lines l WHERE l.month = g.month AND l.later <= g.later), 0) AS v
+          FROM grid g)
+SELECT month, CAST(later AS INTEGER) AS months_later, CAST(v AS DECIMAL(18,2)) AS known_revenue,
+       CAST({_div('100 * v', 'total', 2, 2, 2)} AS DECIMAL(7,2)) AS known_pct
+FROM known
+"""
+
+PAYMENT_METHOD_SWITCHING = f"""
+WITH placed AS (
+    SELECT c.customer_unique_id AS person, o.order_id,
+           ROW_NUMBER() OVER (PARTITION BY person ORDER BY o.order_purchase_timestamp, o.order_id) AS n
+    FROM shop_orders o JOIN customers c USING (customer_id) WHERE {DELIVERED}),
+paid AS (SELECT DISTINCT ON (order_id) order_id, payment_type FROM order_payments
+         ORDER BY order_id, payment_value DESC, payment_sequential),
+pairs AS (SELECT a.payment_type AS first_type, b.payment_type AS second_type
+          FROM placed p JOIN placed q ON p.person = q.person AND p.n = 1 AND q.n = 2
+          JOIN paid a ON a.order_id = p.order_id JOIN paid b ON b.order_id = q.order_id)
+SELECT first_type, second_type, COUNT(*) AS persons,
+       CAST({_div('100 * COUNT(*)', '(SELECT COUNT(*) FROM pairs x WHERE x.first_type = pairs.first_type)', 2)}
+            AS DECIMAL(5,2)) AS pct_of_first_type,
+       CAST({_div('(SELECT 100 * COUNT(*) FROM pairs WHERE first_type <> second_type)', '(SELECT COUNT(*) FROM pairs)', 2)}
+            AS DECIMAL(5,2)) AS switched_pct
+FROM pairs GROUP BY first_type, second_type
+"""
+
+SELLER_REPUTATION_AT_PURCHASE = f"""
+WITH sold AS (SELECT DISTINCT i.seller_id, o.order_id, o.order_purchase_timestamp AS at
+              FROM shop_orders o JOIN order_items i USING (order_id) WHERE {DELIVERED}),
+reviewed AS (SELECT seller_id, review_score AS score, review_answer_timestamp AS at
+             FROM sold JOIN order_reviews USING (order_id)),
+earlier AS (SELECT s.seller_id, s.order_id, COUNT(p.order_id) AS orders
+            FROM sold s LEFT JOIN sold p ON p.seller_id = s.seller_id AND p.at < s.at GROUP BY ALL),
+heard AS (SELECT s.seller_id, s.order_id, COUNT(r.at) AS reviews, COUNT(score) AS scored,
+                 COALESCE(SUM(score), 0) AS total, COUNT(*) FILTER (score <= 2) AS low
+          FROM sold s LEFT JOIN reviewed r ON r.seller_id = s.seller_id AND r.at < s.at GROUP BY ALL)
+SELECT order_id, seller_id, orders AS prior_orders, reviews AS prior_reviews,
+       CAST({_div('total', 'scored', 2)} AS DECIMAL(5,2)) AS prior_avg_score,
+       CAST({_div('100 * low', 'scored', 1)} AS DECIMAL(5,1)) AS prior_low_pct
+FROM earlier JOIN heard USING (seller_id, order_id)
+"""
+
+SELLER_REVIEW_RECOVERY = f"""
+WITH scores AS (SELECT order_id, MIN(review_score) AS score FROM order_reviews GROUP BY order_id HAVING score IS NOT NULL),
+sold AS (SELECT DISTINCT i.seller_id, c.customer_unique_id AS person, o.order_id, o.order_purchase_timestamp AS at, score
+         FROM shop_orders o JOIN customers c USING (customer_id) JOIN order_items i USING (order_id)
+         JOIN scores USING (order_id) WHERE {DELIVERED}),
+next AS (SELECT s.seller_id, s.order_id, s.score, AVG(n.score) AS later FROM sold s
+         LEFT JOIN sold n ON n.seller_id = s.seller_id AND n.person = s.person AND n.at > s.at GROUP BY ALL),
+counted AS (SELECT seller_id, COUNT(*) AS scored_orders, COUNT(*) FILTER (score <= 2) AS low_orders,
+                   COUNT(later) FILTER (score <= 2) AS followed, COUNT(*) FILTER (score <= 2 AND later > score) AS recovered,
+                   AVG(later) FILTER (score <= 2) AS avg_next_score FROM next GROUP BY seller_id)
+SELECT seller_id, scored_orders, low_orders, followed, recovered,
+       CAST({_div('100 * recovered', 'followed', 2)} AS DECIMAL(5,2)) AS recovery_pct, avg_next_score
+FROM counted
+"""
+
+
 ORACLES: dict[str, str] = {
+    "overdue_open_orders": OVERDUE_OPEN_ORDERS,
+    "cohort_spend_curve": COHORT_SPEND_CURVE,
+    "revenue_maturity": REVENUE_MATURITY,
+    "payment_method_switching": PAYMENT_METHOD_SWITCHING,
+    "seller_reputation_at_purchase": SELLER_REPUTATION_AT_PURCHASE,
+    "seller_review_recovery": SELLER_REVIEW_RECOVERY,
     "streaming_daily_revenue": STREAMING_DAILY_REVENUE,
     "streaming_review_scores_by_day": STREAMING_REVIEW_SCORES_BY_DAY,
     "streaming_new_persons_by_month": STREAMING_NEW_PERSONS_BY_MONTH,
