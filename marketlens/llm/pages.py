@@ -9,6 +9,7 @@ of the nearest block that is decided.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -36,9 +37,12 @@ BLOCKS = frozenset("""
 address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2
 h3 h4 h5 h6 header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead tr ul
 """.split())
-#: Elements that never hold text of an article.
+#: Elements that may stand in a head; any other one, and text, ends it.
+HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
+#: Elements that never hold text of an article. Of forms, only one that holds
+#: most of the page's article is kept.
 DROPPED = frozenset("""
-aside button canvas datalist dialog footer form head iframe math menu nav noframes noscript object script select style
+aside button canvas datalist dialog footer head iframe math menu nav noframes noscript object script select style
 svg template textarea title
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -60,12 +64,14 @@ STOP_DENSITY = 0.15
 
 @dataclass
 class Block:
-    """Text between two block boundaries; ``links``: characters inside links."""
+    """Text between two block boundaries; ``links``: characters inside links;
+    ``forms``: numbers of the forms around it."""
 
     text: str
     links: int
     dropped: bool
     main: bool
+    forms: tuple[int, ...]
 
 
 def _marked(attributes: list[tuple[str, str | None]]) -> bool:
@@ -87,13 +93,22 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # element, dropped, in the article
+        self.open: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # element, dropped, in the article, forms
+        self.n_forms = 0
         self.parts: list[str] = []
         self.links = 0
         self.in_link = False
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, bool, tuple[int, ...]]:
+        return self.open[-1][1:] if self.open else (False, False, ())
+
+    def _in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
+    def _end_head(self) -> None:
+        """End a head whose end tag was left out."""
+        self.flush()
+        del self.open[[x[0] for x in self.open].index("head"):]
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -102,6 +117,8 @@ class BlockParser(HTMLParser):
         self.parts, self.links = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" and any(x[0] == "head" for x in self.open) or tag not in HEAD and self._in_head():
+            self._end_head()
         if tag == "a":
             self.in_link = True
         if tag in BLOCKS or tag in DROPPED:
@@ -111,16 +128,19 @@ class BlockParser(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        dropped, main = self._state()
+        dropped, main, forms = self._state()
+        if tag == "form":
+            self.n_forms += 1
+            forms = (*forms, self.n_forms)
         if tag == "main":
-            dropped = False
+            dropped, forms = False, ()
         elif tag not in ("html", "body"):
             outer_header = tag == "header" and not main
             marked = _marked(attrs)
             if marked:
                 self.flush()
             dropped = dropped or tag in DROPPED or outer_header or marked
-        self.open.append((tag, dropped, main or tag in MAIN))
+        self.open.append((tag, dropped, main or tag in MAIN, forms))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -133,6 +153,8 @@ class BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._in_head() and data.strip():
+            self._end_head()
         self.parts.append(data)
         if self.in_link:
             self.links += len(data.strip())
@@ -168,12 +190,27 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
             for i in range(len(labels))]
 
 
+def drop_forms(blocks: list[Block]) -> None:
+    """Drop the blocks of every form, except one that holds more than half of
+    the text that the first pass takes for the article, such as a form around
+    the whole page."""
+    has_main = any(b.main and not b.dropped for b in blocks)
+    size: Counter = Counter()
+    for block in blocks:
+        if first_pass(block, has_main):
+            size.update({form: len(block.text) for form in ("page", *block.forms)})
+    for block in blocks:
+        block.dropped = block.dropped or any(2 * size[form] <= size["page"] for form in block.forms)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one a line."""
     parser = BlockParser()
     parser.feed(html or "")
     parser.close()
     parser.flush()
+    if parser.n_forms:
+        drop_forms(parser.blocks)
     has_main = any(b.main and not b.dropped for b in parser.blocks)
     labels = second_pass([first_pass(b, has_main) for b in parser.blocks])
     return "\n".join(b.text for b, good in zip(parser.blocks, labels) if good)
