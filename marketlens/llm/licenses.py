@@ -1,10 +1,11 @@
 """License scans: named phrases, and blocks that contain a license template.
 
-A block is a line of a text. It carries a template's label when it holds at
-least a given part of the template's distinct words, in any order. The join
-that finds such blocks is exact and never compares all pairs: with words in
-order of their frequency in the whole corpus, a block that holds enough of a
-template must hold one of its few rarest words.
+A block is a run of words, somewhat longer than the template and free to cross
+line breaks. It carries a template's label when it holds at least a given part
+of the template's distinct words, in any order. The join that finds such blocks
+is exact and never compares all pairs: with words in order of their frequency in
+the whole corpus, a block that holds enough of a template must hold one of its
+few rarest words, so only the surroundings of those are looked at.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ TEMPLATES = (
     ("mpl-2", "subject to the terms of the mozilla public license version 2 0"),
 )
 
+#: Words by which a block may be longer than its template.
+SLACK = 16
+
 
 def phrase_places(tokens: str, phrases: dict[str, str]) -> Column:
     """All places (at, label) where the words of a phrase stand in a row."""
@@ -53,18 +57,20 @@ def _all(conditions: list[Column]) -> Column:
 
 def template_words(docs: DataFrame, templates: tuple[tuple[str, str], ...]) -> DataFrame:
     """The distinct words of each template by frequency in ``docs``, rarest
-    first: template (its number), label, word, place, length and all ``words``."""
+    first: template (its number), label, word, place, length, all ``words`` and
+    ``reach``, the words of a block."""
     spark = docs.sparkSession
     rows = [(i, label, text) for i, (label, text) in enumerate(templates)]
     split = (spark.createDataFrame(rows, "template int, label string, text string")
-             .select("template", "label", F.array_distinct(words("text")).alias("words")))
+             .select("template", "label", F.array_distinct(words("text")).alias("words"),
+                     (F.size(words("text")) + SLACK).alias("reach")))
     known = sorted({w for _, _, text in rows for w in text.split()})
     used = (docs.select(F.explode(F.filter(words("text"), lambda w: w.isin(known))).alias("word"))
             .groupBy("word").agg(F.count("*").alias("n")))
     entries = (split.withColumn("word", F.explode("words")).join(used, "word", "left")
-               .groupBy("template", "label", "words")
+               .groupBy("template", "label", "words", "reach")
                .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("ranked")))
-    return entries.select("template", "label", "words", F.size("words").alias("length"),
+    return entries.select("template", "label", "words", "reach", F.size("words").alias("length"),
                           F.posexplode("ranked.word").alias("place", "word"))
 
 
@@ -74,32 +80,42 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
 
     Words are runs of letters, digits and other characters outside ASCII, in
     lower case. ``phrases`` maps phrases to labels; ``templates`` are pairs of
-    label and text, of which a line must hold ``containment`` of the distinct
+    label and text, of which a block must hold ``containment`` of the distinct
     words. Needs ``doc_id`` and ``text``; other columns are ignored. Null and
     empty texts have no words and no license; repeated rows get equal results.
 
     Returns one row per document: doc_id, n_words, n_base (places of phrases),
     first_word and last_word (first and last such place, else null),
     base_labels, labels (distinct, in order, joined by commas) and score, the
-    largest part of a template found in a line, 1 where a phrase stands.
+    largest part of a template found in a block, 1 where a phrase stands.
     """
     ranked = materialize(template_words(docs, templates))
     needed = F.ceil(F.col("length") * containment)
     # The rarest words of a template: without one of them too few are left.
     prefix = ranked.filter(F.col("place") <= F.col("length") - needed)
     rare = [r["word"] for r in prefix.select("word").distinct().collect()]
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "[\\n\\r]"), lambda line: F.array_distinct(words(line)))
-    found = docs.select(F.monotonically_increasing_id().alias(ROW), "doc_id", "text", words("text").alias("tokens"))
-    marked = F.exists("tokens", lambda w: w.isin(rare))
+    known = sorted({w for r in ranked.select("words").distinct().collect() for w in r["words"]})
+    reach = max((r["reach"] for r in ranked.select("reach").distinct().collect()), default=1)
+    found = docs.select(F.monotonically_increasing_id().alias(ROW), "doc_id", words("text").alias("tokens"))
+
+    def around(at: Column) -> Column:
+        """The words less than ``reach`` away from one; those of no template are left empty."""
+        first = F.greatest(at - (reach - 1), F.lit(0))
+        last = F.least(at + (reach - 1), F.size("tokens") - 1)
+        near = F.transform(F.sequence(first, last), lambda i: F.get("tokens", i))
+        return F.struct(F.get("tokens", at).alias("word"),
+                        F.transform(near, lambda w: F.when(w.isin(known), w).otherwise("")).alias("near"))
+
+    places = F.filter(F.transform("tokens", lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())
     stored = materialize(found.select(
         ROW, "doc_id", F.size("tokens").cast("long").alias("n_words"),
         phrase_places("tokens", PHRASES if phrases is None else phrases).alias("places"),
-        F.when(marked, F.filter(lines, lambda line: F.exists(line, lambda w: w.isin(rare)))).alias("lines")))
-    blocks = (stored.select(ROW, F.posexplode("lines").alias("line", "block"))
-              .withColumn("word", F.explode("block")).join(prefix, "word")
-              .filter(F.size("block") >= needed)
-              .filter(F.least(F.col("length") - F.col("place"), F.size("block")) >= needed))
-    part = F.size(F.array_intersect("block", "words")) / F.col("length")
+        F.transform(places, around).alias("surroundings")))
+    blocks = (stored.select(ROW, F.inline("surroundings")).join(F.broadcast(prefix), "word")
+              .filter(F.size(F.array_intersect("near", "words")) >= needed))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("reach") + 1, F.lit(1)))
+    held = F.transform(starts, lambda at: F.array_intersect(F.slice("near", at, F.col("reach")), F.col("words")))
+    part = F.array_max(F.transform(held, F.size)) / F.col("length")
     matched = (blocks.withColumn("part", part).filter(F.col("part") >= containment).groupBy(F.col(ROW).alias("_block_row"))
                .agg(F.collect_set("label").alias("similar"), F.max("part").alias("part")))
     named = F.array_distinct(F.col("places.label"))
