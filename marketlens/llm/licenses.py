@@ -2,7 +2,7 @@
 
 A block is a run of words, somewhat longer than the template and free to cross
 line breaks. It carries a template's label when it holds at least a given part
-of the template's distinct words, in any order. The join that finds such blocks
+of the template's distinct words, in any order, and all that name the license. The join that finds such blocks
 is exact and never compares all pairs: with words in order of their frequency in
 the whole corpus, a block that holds enough of a template must hold one of its
 few rarest words, so only the surroundings of those are looked at.
@@ -31,6 +31,9 @@ TEMPLATES = (
     ("mpl-2", "subject to the terms of the mozilla public license version 2 0"),
 )
 
+#: Words that tell one license or version from another. A block must hold all of
+#: them that stand in the template.
+NAMES = ("mit", "apache", "noncommercial", "gnu", "mozilla", "2", "3")
 #: Words by which a block may be longer than its template.
 SLACK = 16
 
@@ -81,7 +84,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     Words are runs of letters, digits and other characters outside ASCII, in
     lower case. ``phrases`` maps phrases to labels; ``templates`` are pairs of
     label and text, of which a block must hold ``containment`` of the distinct
-    words. Needs ``doc_id`` and ``text``; other columns are ignored. Null and
+    words and all of its ``NAMES``. Needs ``doc_id`` and ``text``; other columns are ignored. Null and
     empty texts have no words and no license; repeated rows get equal results.
 
     Returns one row per document: doc_id, n_words, n_base (places of phrases),
@@ -115,14 +118,16 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
               .filter(F.size(F.array_intersect("near", "words")) >= needed))
     starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("reach") + 1, F.lit(1)))
     held = F.transform(starts, lambda at: F.array_intersect(F.slice("near", at, F.col("reach")), F.col("words")))
-    part = F.array_max(F.transform(held, F.size)) / F.col("length")
+    names = F.array_intersect("words", F.array(*map(F.lit, NAMES)))
+    named = F.filter(held, lambda block: F.size(F.array_except(names, block)) == 0)
+    part = F.coalesce(F.array_max(F.transform(named, F.size)), F.lit(0)) / F.col("length")
     matched = (blocks.withColumn("part", part).filter(F.col("part") >= containment).groupBy(F.col(ROW).alias("_block_row"))
                .agg(F.collect_set("label").alias("similar"), F.max("part").alias("part")))
-    named = F.array_distinct(F.col("places.label"))
+    base = F.array_distinct(F.col("places.label"))
     similar = F.coalesce("similar", F.array().cast("array<string>"))
     return (stored.join(matched, F.col(ROW) == F.col("_block_row"), "left").select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places.at").alias("first_word"), F.array_max("places.at").alias("last_word"),
-        F.array_join(F.array_sort(named), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(named, similar)), ",").alias("labels"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, similar)), ",").alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("part", F.lit(0.0))).alias("score")))
