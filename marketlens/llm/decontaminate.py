@@ -3,7 +3,8 @@
 A spaced seed hashes some of the words in a window and ignores the others, so
 a passage is found even where ignored words were changed. Hashes of all
 windows of the corpus are joined with those of the benchmark; around each hit
-the two texts are laid side by side and their words compared in place.
+the two texts are laid side by side and their words compared in place. Items
+shorter than such a window are found where they stand word for word.
 """
 
 from __future__ import annotations
@@ -59,23 +60,44 @@ def _in_blocks(rows: DataFrame, block_rows: int, join: Callable[[DataFrame], Dat
     return reduce(DataFrame.union, parts)
 
 
+def _whole_items(docs: DataFrame, items: DataFrame, block_rows: int) -> DataFrame | None:
+    """The first place where each of ``items`` stands word for word in each
+    document, with the columns of :func:`overlaps`; None without any item."""
+    lengths = [r["length"] for r in items.select(F.size("words").alias("length")).distinct().collect()]
+    if not lengths:
+        return None
+    runs = docs.select("doc_id", words("text").alias("_run1"))
+    for n in range(2, max(lengths) + 1):
+        runs = runs.withColumn(f"_run{n}", F.zip_with(f"_run{n - 1}", F.slice("_run1", F.lit(n), F.size("_run1")),
+                                                      lambda run, word: F.concat(run, F.lit(" "), word)))
+    placed = [F.transform(f"_run{n}", lambda run, at: F.struct(at.alias("first_word"), run.alias("run"))) for n in lengths]
+    spread = runs.select("doc_id", F.inline(F.concat(*placed)))
+    wanted = items.select("item_id", F.array_join("words", " ").alias("run"), F.size("words").alias("item_words"))
+    return (_in_blocks(wanted, block_rows, lambda part: spread.join(part, "run"))
+            .groupBy("doc_id", "item_id", "item_words").agg(F.min("first_word").alias("first_word"))
+            .select("doc_id", "item_id", "first_word", F.col("item_words").alias("matching_words"), "item_words"))
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, similarity: float = 0.8,
              block_rows: int = 500_000) -> DataFrame:
     """Benchmark items found in documents.
 
     An item is found where some ``window`` consecutive words of it (all of a
     shorter one) stand in the document with at least ``similarity`` of them
-    equal in place, and a seed hits. ``docs`` needs doc_id and text,
-    ``benchmark`` item_id and text; other columns are ignored. Null and empty
-    texts, and items shorter than a seed's window, are found nowhere; repeated rows give one result.
+    equal in place, and a seed hits. Items of two words up to a seed's window
+    must stand there unchanged; a single word is no passage and is found nowhere,
+    like null and empty texts. ``docs`` needs doc_id and text, ``benchmark``
+    item_id and text; other columns are ignored. Repeated rows give one result.
 
     Returns doc_id, item_id, first_word (where the item's first word would
     stand in the document), matching_words and item_words. The benchmark's
     hashes, and then the places they hit, are joined in blocks of at most about
     ``block_rows`` rows.
     """
-    items = materialize(benchmark.select("item_id", words("text").alias("words"))
-                        .filter(F.size("words") >= SPAN).distinct())
+    passages = materialize(benchmark.select("item_id", words("text").alias("words"))
+                           .filter(F.size("words") > 1).distinct())
+    short = _whole_items(docs, passages.filter(F.size("words") < SPAN), block_rows)
+    items = passages.filter(F.size("words") >= SPAN)
     seeds = materialize(_seeded(items, "item_id").withColumnRenamed("at", "item_at").distinct())
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
     spread = _seeded(keyed.select("_key", words("text").alias("words")), "_key").drop("length")
@@ -89,13 +111,14 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, similarity
     span = F.least(F.lit(window), F.size("same"))
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("same") - span + 1), lambda i: F.aggregate(
         F.slice("same", i, span), F.lit(0), lambda total, x: total + x)))
-    return (aligned.join(items, "item_id").withColumn("same", same).filter(best >= F.ceil(span * similarity))
+    long = (aligned.join(items, "item_id").withColumn("same", same).filter(best >= F.ceil(span * similarity))
             .groupBy("doc_id", "item_id")
             .agg(F.max_by(F.struct("first_word", F.aggregate("same", F.lit(0), lambda t, x: t + x).alias("n"),
                                    F.size("same").alias("length")),
                           F.struct(F.aggregate("same", F.lit(0), lambda t, x: t + x), -F.col("first_word"))).alias("best"))
             .select("doc_id", "item_id", F.col("best.first_word").alias("first_word"),
                     F.col("best.n").alias("matching_words"), F.col("best.length").alias("item_words")))
+    return long if short is None else long.union(short)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
