@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
-#: Words that a window spans. The seeds select the words at 0, 1, 3, 5, 6 and
-#: at 0, 1, 3, 4, 6 of it.
+#: Words that a window spans. The seeds select the words at 0, 1, 3, 5, 6, at
+#: 0, 1, 3, 4, 6 and at 0, 1, 4, 5, 6 of it. Together they hit every run of 13
+#: words of which at most two were changed.
 SPAN = 7
 #: Runs of small letters, digits and characters outside ASCII. The class names
 #: what a word holds, letters first, as that is several times faster to match
@@ -31,23 +32,24 @@ def words(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORDS), F.lit(0))
 
 
-def _beside(left: str, right: str, distance: int) -> Column:
+def _beside(left: str | Column, right: str, distance: int) -> Column:
     """Hash every entry of ``left`` with the one ``distance`` later in ``right``."""
     later = F.slice(right, F.lit(distance + 1), F.size(right))
     return F.zip_with(left, later, lambda a, b: F.xxhash64(a, b))
 
 
 def _seeded(texts: DataFrame, key: str) -> DataFrame:
-    """The hashes of all full windows of ``words``, two seeds each: ``key``,
-    ``length`` in words, ``hash`` and ``at``, the window's first word. Both seeds
+    """The hashes of all full windows of ``words``, three seeds each: ``key``,
+    ``length`` in words, ``hash`` and ``at``, the window's first word. The seeds
     are put together from pairs and triples of neighbours, hashed once."""
     hashed = (texts.select(key, F.size("words").alias("length"), F.transform("words", lambda w: F.xxhash64(w)).alias("_one"))
               .withColumn("_pair", _beside("_one", "_one", 1))
               .withColumn("_triple", _beside("_pair", "_one", 3)))
     windows = F.greatest(F.col("length") - (SPAN - 1), F.lit(0))
-    both = F.concat(F.slice(_beside("_triple", "_pair", 5), F.lit(1), windows),
-                    F.slice(_beside("_pair", "_triple", 3), F.lit(1), windows))
-    spread = hashed.select(key, "length", F.posexplode(both).alias("_at", "hash"))
+    seeds = F.concat(F.slice(_beside("_triple", "_pair", 5), F.lit(1), windows),
+                     F.slice(_beside("_pair", "_triple", 3), F.lit(1), windows),
+                     F.slice(_beside(_beside("_pair", "_pair", 4), "_one", 6), F.lit(1), windows))
+    spread = hashed.select(key, "length", F.posexplode(seeds).alias("_at", "hash"))
     return spread.select(key, "length", "hash", (F.col("_at") % (F.col("length") - (SPAN - 1))).alias("at"))
 
 
