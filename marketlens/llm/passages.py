@@ -3,14 +3,16 @@
 Every window of ``LENGTH`` bytes is filed under the smallest hash of the
 shorter strings inside it, so equal windows always meet, wherever they stand,
 and neighbouring windows mostly share a key and form one segment. Keys that only
-one document has are dropped. The distinct segments of the others are sorted by
-suffix; equal windows are neighbours in that order, and the smallest document
+one document has are dropped. A key with too many bytes for one task is divided
+by the smallest hash of longer strings, down to single windows if need be. The
+distinct segments of a key are sorted by suffix; equal windows are neighbours in that order, and the smallest document
 of each is its owner.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,24 +27,27 @@ from marketlens.session import discard, materialize
 
 LENGTH = 50
 PART = 20
+#: Lengths of the strings by which large keys are divided, one after the other.
+FINER = (35, 43, 47, LENGTH)
 NOBODY = (1 << 63) - 1
 
 
-def window_keys(text: bytes) -> np.ndarray:
+def window_keys(text: bytes, part: int = PART) -> np.ndarray:
     """For each window of ``LENGTH`` bytes, the smallest hash of its strings of
-    ``PART`` bytes; empty for a shorter text."""
+    ``part`` bytes; empty for a shorter text."""
     if len(text) < LENGTH:
         return np.zeros(0, np.int64)
-    count = len(text) - PART + 1
+    count = len(text) - part + 1
 
     def eight(at: int) -> np.ndarray:
         return np.ndarray(count, "<u8", text, at, (1,))
 
     mixed = eight(0) * np.uint64(0x9E3779B97F4A7C15) + eight(8) * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed ^= mixed >> np.uint64(29)
-    mixed = (mixed + eight(PART - 8)) * np.uint64(0xBF58476D1CE4E5B9)
+    for at in (*range(16, part - 8, 8), part - 8):
+        mixed ^= mixed >> np.uint64(29)
+        mixed = (mixed + eight(at)) * np.uint64(0xBF58476D1CE4E5B9)
     least = mixed ^ (mixed >> np.uint64(32))
-    width, wanted = 1, LENGTH - PART + 1
+    width, wanted = 1, LENGTH - part + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
@@ -50,10 +55,10 @@ def window_keys(text: bytes) -> np.ndarray:
     return least.view(np.int64)
 
 
-def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def segments(text: bytes, part: int = PART) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one key, cut at ``LENGTH`` windows: keys, first
     windows, numbers of windows."""
-    keys = window_keys(text)
+    keys = window_keys(text, part)
     if not len(keys):
         return keys, keys, keys
     first = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1])
@@ -85,6 +90,34 @@ def _shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                           "key": keys, "start": first, "segment": parts}, schema)
 
 
+def divide_keys(found: DataFrame, key_bytes: int) -> DataFrame:
+    """Cut the segments of every key whose distinct segments have more than
+    ``key_bytes`` bytes into segments with finer keys, so that Spark can spread
+    them. Equal windows keep equal keys."""
+    settled = []
+    for part in FINER:
+        sizes = found.select("key", F.xxhash64("segment").alias("digest"), F.length("segment").alias("n")).distinct()
+        large = materialize(sizes.groupBy(F.col("key").alias("_key")).agg(F.sum("n").alias("n"))
+                            .filter(F.col("n") > key_bytes).select("_key"))
+        if large.isEmpty():
+            break
+
+        def cut(batches: Iterator[pa.RecordBatch], part: int = part) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                out: dict[str, list] = {name: [] for name in batch.schema.names}
+                for row, doc_id, start, segment in zip(*(batch[c].to_pylist() for c in (ROW, "doc_id", "start", "segment"))):
+                    for key, first, count in zip(*(x.tolist() for x in segments(segment, part))):
+                        for name, value in ((ROW, row), ("doc_id", doc_id), ("key", key), ("start", start + first),
+                                            ("segment", segment[first:first + count + LENGTH - 1])):
+                            out[name].append(value)
+                yield output(out, batch.schema)
+
+        same = F.col("key") == F.col("_key")
+        settled.append(found.join(large, same, "left_anti"))
+        found = materialize(found.join(large, same, "left_semi").mapInArrow(cut, found.schema))
+    return reduce(DataFrame.union, settled, found)
+
+
 def window_owners(parts: list[bytes], owners: list[int]) -> list[np.ndarray]:
     """For every window of every segment, the smallest owner of an equal one."""
     starts = np.cumsum([0, *[len(p) + 1 for p in parts]])
@@ -147,14 +180,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield output(out, schema)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, key_bytes: int = 1 << 20) -> DataFrame:
     """Remove every byte covered by a string of 50 bytes that also starts in a
     document with a smaller id; strings are judged on the texts as given.
 
     Needs an integer ``doc_id`` and ``text``; other columns are ignored. A null
     text is empty. Rows that repeat an id don't count as smaller than each other;
     rows without an id come after all that have one. Returns doc_id, n_bytes,
-    n_removed, n_spans (runs of removed bytes) and ``kept``, the bytes left.
+    n_removed, n_spans (runs of removed bytes) and ``kept``, the bytes left. Keys
+    with more than ``key_bytes`` bytes of distinct segments are divided.
     """
     rows = materialize(docs.select(F.monotonically_increasing_id().alias(ROW), F.col("doc_id").cast("long"),
                                    utf8("text").alias("text")))
@@ -169,6 +203,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         .select(ROW, F.coalesce("doc_id", F.lit(NOBODY)).alias("doc_id"), "text", "shared")
                         .mapInArrow(_shared_segments, f"{ROW} long, doc_id long, key long, start long, segment binary"))
     discard(keys)
+    found = divide_keys(found, key_bytes)
     owned = materialize(found.groupBy("key", "segment").agg(F.min("doc_id").alias("owner"))
                         .repartition("key").sortWithinPartitions("key")
                         .mapInArrow(_owned, "segment binary, owners array<long>"))
