@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import (decontaminate, exact, language_id, language_model, licenses, mixing, pages, passages, simhash,
+from marketlens.llm import (collocations, decontaminate, exact, language_id, language_model, licenses, mixing, pages, passages, simhash,
                             toxicity)
 from marketlens.sources.tables import table_path
 
@@ -65,3 +65,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What removing passages of earlier documents leaves of every document."""
     return passages.repeat_report(corpus_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases that hold together best in each language."""
+    return collocations.collocations(corpus_table(spark, folder, "documents"))
