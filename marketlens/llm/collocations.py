@@ -63,43 +63,43 @@ class Trie:
         return states
 
     def extend(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Add children to states that have none yet; returns the new states."""
-        order = np.lexsort((words, states))
-        cuts = np.flatnonzero(np.diff(states[order])) + 1
-        families = sorted(np.split(order, cuts), key=len, reverse=True) if len(order) else []
-        added = np.zeros(len(states), np.int32)
-        first = self.words
-        single = [f[0] for f in families if len(f) == 1]
-        for family in families[:len(families) - len(single)]:
-            start, children = first, words[family]
+        """Add children to states that have none yet; returns the new states.
+
+        All children of a state move to a base drawn at random until none meets
+        a place in use: large families one by one while there is much room, all
+        others together. An eighth of the new room is filled at most.
+        """
+        first = len(self.parent) - self.words
+        room = 8 * len(states) + self.words
+        self.base = np.concatenate([self.base, np.zeros(room, np.int32)])
+        self.parent = np.concatenate([self.parent, np.full(room, -1, np.int32)])
+        parents, family, sizes = np.unique(states, return_inverse=True, return_counts=True)
+        draw = np.random.default_rng(len(self.parent))
+        order = np.argsort(family, kind="stable")
+        ends = np.cumsum(sizes)
+        for large in sorted(np.flatnonzero(sizes > 12), key=lambda f: -sizes[f]):
+            children, tries = words[order[ends[large] - sizes[large]:ends[large]]], 1
             while True:
-                self._reserve(start + self.words + 65_536)
-                free = start + np.flatnonzero(self.parent[start:start + 4096] < 0)[:max(1, (1 << 18) // len(children))]
-                fits = (self.parent[(free - children[0])[:, None] + children] < 0).all(axis=1)
+                bases = draw.integers(first, first + room - self.words, tries)
+                fits = (self.parent[bases[:, None] + children] < 0).all(axis=1)
                 if fits.any():
                     break
-                start = int(free[-1]) + 1 if len(free) else start + 4096
-                if len(free) < 16:
-                    first = max(first, start - 4096)
-            self._place(family, states, words, int(free[fits.argmax()]) - int(children[0]), added)
-        self._reserve(len(self.parent) + len(single))
-        free = first + np.flatnonzero(self.parent[first:len(self.parent) - self.words] < 0)[:len(single)]
-        self.base[states[single]] = free - words[single]
-        self.parent[free] = states[single]
-        added[single] = free
-        return added
-
-    def _place(self, family: np.ndarray, states: np.ndarray, words: np.ndarray, base: int, added: np.ndarray) -> None:
-        self.base[states[family[0]]] = base
-        added[family] = base + words[family]
-        self.parent[added[family]] = states[family]
-
-    def _reserve(self, size: int) -> None:
-        """Leave room for any word after the last place in use."""
-        if size + self.words > len(self.parent):
-            more = size + self.words + len(self.parent) // 2 - len(self.parent)
-            self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
-            self.parent = np.concatenate([self.parent, np.full(more, -1, np.int32)])
+                tries = min(2 * tries, 1 + (1 << 18) // len(children))
+            self.base[parents[large]] = bases[fits.argmax()]
+            self.parent[self.base[parents[large]] + children] = parents[large]
+        left = np.flatnonzero(sizes[family] <= 12)
+        while len(left):
+            own = family[left]
+            places = draw.integers(first, first + room - self.words, len(parents))[own] + words[left]
+            claims = np.full(len(self.parent), -1, np.int32)
+            claims[places] = own
+            blocked = np.zeros(len(parents), bool)
+            blocked[own[(self.parent[places] >= 0) | (claims[places] != own)]] = True
+            settled = ~blocked[own]
+            self.parent[places[settled]] = states[left[settled]]
+            self.base[states[left[settled]]] = places[settled] - words[left[settled]]
+            left = left[~settled]
+        return self.base[states] + words
 
 
 def _tally(found: dict[str, Counter]) -> pa.RecordBatch:
@@ -112,7 +112,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             found.setdefault(lang, Counter()).update(split_words(text.as_py()))
-        if sum(map(len, found.values())) > 500_000:
+        if sum(map(len, found.values())) > 300_000:
             yield _tally(found)
             found = {}
     yield _tally(found)
@@ -139,7 +139,7 @@ def _number_texts(numbers):
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 parts += [numbers.value.encode(lang, split_words(text.as_py())), end]
-                if len(parts) % 256 == 1 and sum(map(len, parts)) > 4_000_000:
+                if len(parts) % 256 == 1 and sum(map(len, parts)) > 2_000_000:
                     yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(parts).tobytes()], pa.binary())], ["words"])
                     parts = [end]
         yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(parts).tobytes()], pa.binary())], ["words"])
