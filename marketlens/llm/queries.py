@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import (collocations, decontaminate, exact, language_id, language_model, licenses, mixing, pages, passages, simhash,
-                            toxicity)
+from marketlens.llm import (collocations, decontaminate, exact, language_id, language_model, licenses, mixing, pages,
+                            passages, search, similar_sets, simhash, toxicity)
 from marketlens.sources.tables import table_path
 
 #: Words in a SimHash shingle, and bits in which near copies may differ.
@@ -70,3 +70,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Phrases that hold together best in each language."""
     return collocations.collocations(corpus_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return search.search(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nearly all their word triples."""
+    return similar_sets.similar_documents(corpus_table(spark, folder, "documents"), shingle=3, percent=90)

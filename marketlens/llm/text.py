@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space that separates words: space, tab and the four line breaks.
@@ -38,3 +38,9 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def broadcast_if_small(stored: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Mark ``stored`` for sending to all tasks if it has at most ``most`` rows;
+    Spark shuffles larger ones. Meant for stored tables of narrow rows."""
+    return F.broadcast(stored) if stored.count() <= most else stored
