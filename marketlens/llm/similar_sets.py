@@ -24,12 +24,12 @@ from marketlens.session import materialize
 
 #: Slots in which shingles are counted to tell common ones from rare ones.
 SLOTS = 1 << 17
-#: Bits of a document's parity mask, held in 64-bit words.
+#: 64-bit words of the parity mask that goes wherever a document meets others.
 MASK_WORDS = 4
 MASKS = [f"mask{i}" for i in range(MASK_WORDS)]
 
 SETS = pa.schema([(ROW, pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("size", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
-                  *[(m, pa.int64()) for m in MASKS], ("prefix", pa.list_(pa.int64()))])
+                  *[(m, pa.int64()) for m in MASKS], ("wide", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))])
 PAIRS = pa.schema([("u", pa.int64()), ("v", pa.int64())])
 
 
@@ -86,9 +86,17 @@ def needed(size: int | np.ndarray, percent: int):
     return -(-percent * size // 100)
 
 
+def parity(values: np.ndarray, words: int) -> np.ndarray:
+    """A mask of 64 * ``words`` bits, each telling whether an odd number of the
+    values falls on it. Two sets differ in at least as many values as their
+    masks do in bits."""
+    odd = np.bincount((values >> np.uint64(7)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(common, length: int, percent: int):
-    """Per document: size and fingerprint of its set, the parity mask (how many
-    shingles fall on each bit, odd or even), and its rarest shingles."""
+    """Per document: size and fingerprint of its set, a short parity mask and one
+    as wide as its size asks for, and its rarest shingles."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -96,12 +104,11 @@ def _describe(common, length: int, percent: int):
             out |= {name: batch[name] for name in SETS.names[:3]}
             for text in batch["text"]:
                 found = shingles(text.as_py(), length, hashes)
-                odd = np.bincount((found >> np.uint64(7)).astype(np.int64) % (64 * MASK_WORDS), minlength=64 * MASK_WORDS) & 1
-                masks = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                masks, wide = parity(found, MASK_WORDS), parity(found, 1 << max(0, len(found) // 64).bit_length())
                 first = len(found) - needed(len(found), percent) + 1 if len(found) else 0
                 rare = np.lexsort((found, common.value[_slot(found)]))[:first]
                 sums = [_mixed(found, f).sum(dtype=np.uint64).astype(np.int64) for f in (0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)]
-                for name, value in zip(SETS.names[3:], (len(found), *sums, *masks.tolist(), found[rare].view(np.int64))):
+                for name, value in zip(SETS.names[3:], (len(found), *sums, *masks.tolist(), wide, found[rare].view(np.int64))):
                     out[name].append(value)
             yield output(out, SETS)
 
@@ -202,23 +209,36 @@ def _cells(sets: DataFrame, cell_rows: int) -> DataFrame:
             .join(sets.select("node", F.col("node").alias("root"), "size", *MASKS), "node"))
 
 
+def _not_apart(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the wide masks don't show to differ too much."""
+    def end(name: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("wide").alias(f"wide_{name}"))
+
+    both = F.col("size_u") + F.col("size_v")
+    apart = F.aggregate(F.zip_with("wide_u", "wide_v", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
+    room = both - 2 * F.ceil(percent * both / (100 + percent))
+    return (pairs.join(end("u"), "u").join(end("v"), "v")
+            .filter((F.size("wide_u") != F.size("wide_v")) | (apart <= room)).select("u", "v"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those of the stored ``pairs`` whose whole sets are similar."""
+    """Those of the stored ``pairs`` whose whole sets are similar. Every text goes
+    to the pairs it is part of, and nowhere else."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             found = [shingles(t.as_py(), length, hashes).view(np.int64) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["u"], batch["v"], pa.array(found, pa.list_(pa.int64()))], ["u", "v", "shingles"])
 
-    nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    wanted = materialize(sets.join(nodes, "node").select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")))
-    whole = (texts.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text")))
-             .select("node", "text").mapInArrow(read, "node long, shingles array<long>"))
-    whole = materialize(whole.groupBy("node").agg(F.first("shingles").alias("shingles")))
-    both = (pairs.join(whole.select(F.col("node").alias("u"), F.col("shingles").alias("a")), "u")
-            .join(whole.select(F.col("node").alias("v"), F.col("shingles").alias("b")), "v"))
-    common = F.size(F.array_intersect("a", "b"))
-    return both.filter(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("u", "v")
+    close = materialize(_not_apart(pairs, sets, percent))
+    ends = materialize(close.select("u", "v", F.explode(F.array("u", "v")).alias("node")).join(
+        sets.select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")), "node").drop("node"))
+    met = (texts.join(broadcast_if_small(ends), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text")))
+           .select("u", "v", "text").mapInArrow(read, "u long, v long, shingles array<long>")
+           .groupBy("u", "v").agg(F.collect_set("shingles").alias("sets")))
+    a, b = F.get("sets", F.lit(0)), F.get("sets", F.lit(1))
+    common = F.size(F.array_intersect(a, b))
+    return met.filter(100 * common >= percent * (F.size(a) + F.size(b) - common)).select("u", "v")
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, cell_rows: int = 4096) -> DataFrame:
@@ -243,11 +263,11 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, cell
     common = docs.sparkSession.sparkContext.broadcast(_commonness(texts, shingle))
     found = materialize(texts.withColumn(ROW, F.monotonically_increasing_id()).mapInArrow(
         _describe(common, shingle, percent),
-        f"{ROW} long, doc_id long, text_key long, size long, low long, high long, {' long, '.join(MASKS)} long, prefix array<long>"))
+        f"{ROW} long, doc_id long, text_key long, size long, low long, high long, {' long, '.join(MASKS)} long, wide array<long>, prefix array<long>"))
     same = ["low", "high", "size"]
     sets = materialize(found.filter("size > 0").groupBy(*same).agg(
         F.min(ROW).alias("node"), F.min("doc_id").alias("least_id"),
-        F.min_by(F.struct("doc_id", "text_key", *MASKS, "prefix"), ROW).alias("one")).select(*same, "node", "least_id", "one.*"))
+        F.min_by(F.struct("doc_id", "text_key", *MASKS, "wide", "prefix"), ROW).alias("one")).select(*same, "node", "least_id", "one.*"))
     cells = materialize(_cells(sets, cell_rows))
     pairs = materialize(_candidates(cells, percent, every=False))
     links = materialize(_verified(pairs, sets, texts, shingle, percent))
