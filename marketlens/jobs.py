@@ -23,6 +23,7 @@ from marketlens.plans import (catalog, customer_value, delivery, fulfilment, geo
                               quality, retention, revenue, segments, sellers, timelines)
 from marketlens.session import output_root
 from marketlens.sources import sinks
+from marketlens.sources.catalog import store_tables
 from marketlens.sources.tables import ShopTables, load_tables, source_version, table_path
 
 Plan = Callable[..., DataFrame]
@@ -215,6 +216,24 @@ def export_report(spark: SparkSession, source_dir: str, folder: str | None = Non
     return sinks.read_export(spark, target, df.schema, fmt).orderBy(*sort())
 
 
+def csv_exports_to_report(spark: SparkSession, source_dir: str, report: str = "seller_scorecard",
+                          database: str | None = None, folder: str | None = None, **parameters) -> DataFrame:
+    """From a folder of raw CSV exports to a finished report in one run.
+
+    Stores the exports as lasting tables of ``database`` (a name of its own for
+    every source, unless given), runs ``report`` on them with its own
+    ``parameters``, writes it to ``folder`` as CSV with a header and returns it
+    read back. A rerun stores the exports anew. Later sessions reach the tables
+    with :func:`marketlens.sources.catalog.open_database`.
+    """
+    stored = store_tables(load_tables(spark, source_dir, "csv"), database or f"shop_{source_tag(source_dir)}")
+    plan, sort = CORE_REPORTS[report]
+    df = plan(stored, **parameters)
+    target = _job_folder(spark, f"export/{report}_from_csv", folder, source_dir)
+    sinks.export_frame(df, target, "csv", sort())
+    return sinks.read_export(spark, target, df.schema, "csv").orderBy(*sort())
+
+
 def load_source_tables(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                        fmt: str | None = None) -> DataFrame:
     """Load the eight raw tables (Parquet or CSV) into typed Parquet tables

@@ -15,15 +15,19 @@ over the cluster:
    or running sum to the offset.
 
 The plan is the same for every size; a small input has a single range.
+
+Equal-count tiles need less: only the rows at the tiles' ends are looked for,
+and every row is then compared with those.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cmp_to_key, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import materialize
@@ -122,29 +126,126 @@ def add_positions(df: DataFrame, keys: Sequence[SortKey], position_col: str = "p
                                materialized=materialized, **options)
 
 
-def tile_of(position: Column, n: int, tiles: int) -> Column:
-    """NTILE number of a 1-based position among ``n`` rows: tile sizes differ by
-    at most one and the lower tiles take the remainder."""
-    q, r = divmod(n, tiles)
-    c = r * (q + 1)
-    low = F.call_function("div", position - 1, F.lit(q + 1)) + 1
-    if q == 0:
-        return low.cast("int")
-    high = F.call_function("div", position - c - 1, F.lit(q)) + r + 1
-    return F.when(position <= c, low).otherwise(high).cast("int")
+def _order_of(keys: Sequence[SortKey], a: Sequence, b: Sequence) -> int:
+    """-1, 0 or 1 as ``a`` sorts before, with or after ``b``; NaN is the largest number."""
+    for key, x, y in zip(keys, a, b):
+        if x != x or y != y:
+            x, y = x if x is None else x != x, y if y is None else y != y
+        if x is None or y is None:
+            if (x is None) != (y is None):
+                return -1 if (x is None) == key.nulls_lead else 1
+        elif x != y:
+            return -1 if (x < y) == key.ascending else 1
+    return 0
+
+
+def _sorts_after(keys: Sequence[SortKey], types: dict, values: Sequence) -> Column:
+    """Whether a row comes after ``values`` in the order of ``keys``."""
+    after = F.lit(False)
+    for key, value in reversed(list(zip(keys, values))):
+        column, given = F.col(key.column), F.lit(value).cast(types[key.column])
+        if value is None:
+            ahead = column.isNotNull() if key.nulls_lead else F.lit(False)
+        else:
+            ahead = F.coalesce(column > given if key.ascending else column < given, F.lit(not key.nulls_lead))
+        after = ahead | (column.eqNullSafe(given) & after)
+    return after
+
+
+@dataclass
+class _Cut:
+    """The search for the row at ``position`` in the order of ``keys``: it comes
+    after ``low`` and not after ``high``; ``before`` rows are not after ``low``."""
+
+    keys: tuple[SortKey, ...]
+    position: int
+    rows: int
+    low: tuple | None = None
+    high: tuple | None = None
+    before: int = 0
+
+    def inside(self, types: dict) -> Column:
+        low = F.lit(True) if self.low is None else _sorts_after(self.keys, types, self.low)
+        return low if self.high is None else low & ~_sorts_after(self.keys, types, self.high)
+
+    def narrowed(self, sample: Sequence[Row]) -> _Cut:
+        """Bounds around the place where the sample expects the row."""
+        rows = sorted(({k.column: None for k in self.keys} | r.asDict() for r in sample),
+                      key=cmp_to_key(lambda a, b: _order_of(self.keys, self._key(a), self._key(b))))
+        held = [k for k in map(self._key, rows)
+                if (self.low is None or _order_of(self.keys, k, self.low) > 0)
+                and (self.high is None or _order_of(self.keys, k, self.high) <= 0)]
+        middle, spread = (self.position - self.before) * len(held) // self.rows, 2 + 2 * math.isqrt(len(held))
+        low, high = middle - spread, middle + spread
+        return replace(self, low=held[low] if low >= 0 else self.low, high=held[high] if high < len(held) else self.high)
+
+    def _key(self, row: dict) -> tuple:
+        return tuple(row[k.column] for k in self.keys)
+
+
+def cut_keys(src: DataFrame, cuts: Sequence[tuple[Sequence[SortKey], int]], n: int,
+             most: int = 20_000, sample_rows: int = 4000) -> list[tuple]:
+    """The keys of the rows at given positions of given orders, exactly.
+
+    A sample brackets every position and one pass counts the rows before and
+    inside each bracket; brackets that hold more than ``most`` rows are sampled
+    again. Only what is left in them is sorted, each bracket in a task of its own.
+    ``src`` should be stored and have ``n`` rows.
+    """
+    types = dict(zip(src.columns, (f.dataType for f in src.schema)))
+    found = [_Cut(tuple(keys), position, n) for keys, position in cuts]
+    columns = list(dict.fromkeys(k.column for c in found for k in c.keys))
+    wide = [i for i, c in enumerate(found) if c.rows > most]
+    while wide:
+        held = reduce(lambda a, b: a | b, [found[i].inside(types) for i in wide])
+        share = min(1.0, len(wide) * sample_rows / sum(found[i].rows for i in wide))
+        sample = src.filter(held).select(*columns).sample(share, seed=len(wide)).collect()
+        tried = [found[i].narrowed(sample) for i in wide]
+        counts = src.agg(*[F.count_if(~_sorts_after(c.keys, types, c.low)) if c.low else F.lit(0) for c in tried],
+                         *[F.count_if(c.inside(types)) for c in tried]).first()
+        left = []
+        for i, cut, before, rows in zip(wide, tried, counts, counts[len(tried):]):
+            old = found[i]
+            if before >= cut.position:  # the sample misled: the row lies before the bracket
+                cut, before, rows = replace(cut, low=old.low, high=cut.low), old.before, before - old.before
+            elif before + rows < cut.position:  # or after it
+                cut, before, rows = replace(cut, low=cut.high, high=old.high), before + rows, old.before + old.rows - before - rows
+            found[i] = replace(cut, before=before, rows=rows)
+            if most < rows < old.rows:
+                left.append(i)
+        wide = left
+    parts = []
+    for keys in dict.fromkeys(c.keys for c in found):
+        own = [(i, c) for i, c in enumerate(found) if c.keys == keys]
+        inside = F.filter(F.array(*[F.when(c.inside(types), F.struct(F.lit(i).alias("cut"), F.lit(c.position - c.before).alias("wanted")))
+                                    for i, c in own]), lambda x: x.isNotNull())
+        place = F.row_number().over(Window.partitionBy("cut").orderBy(*[k.order() for k in keys]))
+        parts.append(src.select(*columns, F.inline(inside)).withColumn("place", place)
+                     .filter("place = wanted").select("cut", *columns))
+    rows = {r["cut"]: r for r in reduce(DataFrame.union, parts).collect()} if parts else {}
+    return [tuple(rows[i][k.column] for k in c.keys) for i, c in enumerate(found)]
 
 
 def add_tiles(df: DataFrame, specs: Sequence[tuple[str, int, Sequence[SortKey]]],
-              materialized: bool = False, **options) -> DataFrame:
+              materialized: bool = False, rows_per_range: int = 20_000) -> DataFrame:
     """Add ``NTILE(tiles)`` columns, one per ``(tile_col, tiles, keys)`` spec.
 
-    End each ``keys`` with a unique column so tiles never depend on chance.
+    Finds the last row of every tile (see :func:`cut_keys`) and compares all rows
+    with those, so rows are neither sorted nor moved. End each ``keys`` with a
+    unique column so tiles never depend on chance. No task sorts more than about
+    ``rows_per_range`` rows.
     """
-    pos_specs = [PositionSpec(f"_pos_{col}", tuple(keys)) for col, _, keys in specs]
-    out, n = add_positions_multi(df, pos_specs, materialized=materialized, **options)
-    for (col, tiles, _), spec in zip(specs, pos_specs):
-        out = out.withColumn(col, tile_of(F.col(spec.column), n, tiles)).drop(spec.column)
-    return out
+    src = df if materialized else materialize(df)
+    n = src.count()
+    types = dict(zip(src.columns, (f.dataType for f in src.schema)))
+    # Tile sizes differ by one at most, and the first tiles are the larger ones.
+    ends = {col: [n // tiles * t + min(t, n % tiles) for t in range(1, tiles)] for col, tiles, _ in specs}
+    cuts = [(col, tuple(keys), end) for col, _, keys in specs for end in ends[col] if 0 < end < n]
+    found = cut_keys(src, [(keys, end) for _, keys, end in cuts], n, rows_per_range)
+    for col, _, keys in specs:
+        later = [_sorts_after(keys, types, values).cast("int") for (name, _, _), values in zip(cuts, found) if name == col]
+        src = src.withColumn(col, reduce(lambda a, b: a + b, later, F.lit(1)).cast("int"))
+    return src
 
 
 def add_value_ranks(df: DataFrame, value: str, descending: bool = True,
