@@ -24,6 +24,11 @@ def elapsed_seconds(later: Column, earlier: Column) -> Column:
     return whole.cast("decimal(38,6)") + F.extract(F.lit("SECOND"), span).cast("decimal(38,6)")
 
 
+def micros(ts: Column) -> Column:
+    """Microseconds since the start of 1970, on the timestamp's own clock."""
+    return (elapsed_seconds(ts, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")) * 1_000_000).cast("long")
+
+
 def month_start(ts: Column) -> Column:
     """First day of the calendar month, as a date."""
     return F.trunc(ts.cast("date"), "month")

@@ -14,11 +14,12 @@ Reports take their own parameters by name, e.g.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.funnel import funnel
 from marketlens.plans import (catalog, customer_value, delivery, fulfilment, geography, payments,
                               quality, retention, revenue, segments, sellers, timelines)
 from marketlens.session import output_root
@@ -130,6 +131,7 @@ fulfilment_latency_by_month = _plain(fulfilment.fulfilment_latency_by_month)
 seller_shipping_compliance = _plain(fulfilment.seller_shipping_compliance)
 freight_by_weight_band = _plain(fulfilment.freight_by_weight_band)
 basket_size_distribution = _plain(quality.basket_size_distribution)
+fulfilment_funnel = _plain(fulfilment.fulfilment_funnel)
 overdue_open_orders = _plain(fulfilment.overdue_open_orders)
 cohort_spend_curve = _plain(timelines.cohort_spend_curve)
 revenue_maturity = _plain(timelines.revenue_maturity)
@@ -148,6 +150,13 @@ def market_segment_value(spark: SparkSession, source_dir: str, orders: str = "or
         buyer=buyer, time=time, amount=amount, customer=customer, segment=segment)
 
 
+def conversion_funnel(spark: SparkSession, source_dir: str, table: str = "events", entity: str = "user_id",
+                      time: str = "ts", step: str = "event_type", steps: Sequence[str] = ("view", "click", "purchase"),
+                      within_hours: float = 24) -> DataFrame:
+    """Users who go through ``steps`` in order within a time limit, from any table of events."""
+    return funnel(spark.read.parquet(table_path(source_dir, table)), entity, time, step, steps, within_hours)
+
+
 def delivered_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item-grain facts of delivered orders with person, purchase time and gross value."""
     from marketlens.operators.facts import order_lines

@@ -85,29 +85,28 @@ class PositionSpec:
 
 def add_positions_multi(df: DataFrame, specs: Sequence[PositionSpec], rows_per_range: int = 2_000_000,
                         materialized: bool = False) -> tuple[DataFrame, int]:
-    """Add one global numbering per spec (see :func:`add_positions`). Each costs
-    one shuffle by its ranges."""
+    """Add one global numbering per spec (see :func:`add_positions`). Each
+    ordering costs one shuffle by its ranges, however many specs share it."""
     out = df if materialized else materialize(df)
     n = 0
-    for spec in specs:
-        ranged, n = assign_ranges(out, spec.keys, RANGE_COL, rows_per_range)
-        amount = F.col(spec.weight) if spec.weight else F.lit(1)
-        local = Window.partitionBy(RANGE_COL).orderBy(*[k.order() for k in spec.keys])
-        inside = (F.sum(amount).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-                  if spec.weight else F.row_number().over(local))
-        out = (ranged.join(F.broadcast(_offsets(ranged, RANGE_COL, amount)), RANGE_COL)
-               .withColumn(spec.column, F.col("_range_start") + inside)
-               .drop(RANGE_COL, "_range_start"))
+    for keys in dict.fromkeys(spec.keys for spec in specs):
+        own = [spec for spec in specs if spec.keys == keys]
+        amounts = [F.col(spec.weight) if spec.weight else F.lit(1) for spec in own]
+        starts = [f"_start_{i}" for i in range(len(own))]
+        ranged, n = assign_ranges(out, keys, RANGE_COL, rows_per_range)
+        so_far = (Window.partitionBy(RANGE_COL).orderBy(*[k.order() for k in keys])
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = ranged.join(F.broadcast(_offsets(ranged, dict(zip(starts, amounts)))), RANGE_COL)
+        out = out.select(*ranged.columns, *[(F.col(start) + F.sum(amount).over(so_far)).alias(spec.column)
+                                            for spec, start, amount in zip(own, starts, amounts)]).drop(RANGE_COL)
     return out, n
 
 
-def _offsets(ranged: DataFrame, range_col: str, amount: Column) -> DataFrame:
-    totals = ranged.groupBy(range_col).agg(F.sum(amount).alias("_range_total"))
-    return totals.select(
-        range_col,
-        F.coalesce(F.sum("_range_total").over(
-            Window.orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_range_start"))
+def _offsets(ranged: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    """For every range, what all earlier ranges sum up to."""
+    totals = ranged.groupBy(RANGE_COL).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    earlier = Window.orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(RANGE_COL, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts])
 
 
 def add_positions(df: DataFrame, keys: Sequence[SortKey], position_col: str = "position",
@@ -184,7 +183,7 @@ class _Cut:
 
 
 def cut_keys(src: DataFrame, cuts: Sequence[tuple[Sequence[SortKey], int]], n: int,
-             most: int = 20_000, sample_rows: int = 4000) -> list[tuple]:
+             most: int = 200_000, sample_rows: int = 4000) -> list[tuple]:
     """The keys of the rows at given positions of given orders, exactly.
 
     A sample brackets every position and one pass counts the rows before and
@@ -214,20 +213,24 @@ def cut_keys(src: DataFrame, cuts: Sequence[tuple[Sequence[SortKey], int]], n: i
             if most < rows < old.rows:
                 left.append(i)
         wide = left
+    brackets = {(c.keys, c.low, c.high): c for c in found}
     parts = []
     for keys in dict.fromkeys(c.keys for c in found):
-        own = [(i, c) for i, c in enumerate(found) if c.keys == keys]
-        inside = F.filter(F.array(*[F.when(c.inside(types), F.struct(F.lit(i).alias("cut"), F.lit(c.position - c.before).alias("wanted")))
-                                    for i, c in own]), lambda x: x.isNotNull())
-        place = F.row_number().over(Window.partitionBy("cut").orderBy(*[k.order() for k in keys]))
-        parts.append(src.select(*columns, F.inline(inside)).withColumn("place", place)
-                     .filter("place = wanted").select("cut", *columns))
-    rows = {r["cut"]: r for r in reduce(DataFrame.union, parts).collect()} if parts else {}
-    return [tuple(rows[i][k.column] for k in c.keys) for i, c in enumerate(found)]
+        own = [(i, c) for i, c in enumerate(brackets.values()) if c.keys == keys]
+        wanted = [(i, [x.position - c.before for x in found if (x.keys, x.low, x.high) == (c.keys, c.low, c.high)]) for i, c in own]
+        inside = F.array(*[F.when(c.inside(types), F.lit(i)) for i, c in own])
+        place = F.row_number().over(Window.partitionBy("bracket").orderBy(*[k.order() for k in keys]))
+        chosen = reduce(lambda a, b: a | b, [(F.col("bracket") == i) & F.col("place").isin(places) for i, places in wanted])
+        parts.append(src.select(*columns, F.explode(F.array_compact(inside)).alias("bracket"))
+                     .withColumn("place", place).filter(chosen))
+    rows = {(r["bracket"], r["place"]): r for r in reduce(DataFrame.union, parts).collect()} if parts else {}
+    numbers = {bracket: i for i, bracket in enumerate(brackets)}
+    chosen = [rows[numbers[c.keys, c.low, c.high], c.position - c.before] for c in found]
+    return [tuple(row[k.column] for k in c.keys) for row, c in zip(chosen, found)]
 
 
 def add_tiles(df: DataFrame, specs: Sequence[tuple[str, int, Sequence[SortKey]]],
-              materialized: bool = False, rows_per_range: int = 20_000) -> DataFrame:
+              materialized: bool = False, rows_per_range: int = 200_000) -> DataFrame:
     """Add ``NTILE(tiles)`` columns, one per ``(tile_col, tiles, keys)`` spec.
 
     Finds the last row of every tile (see :func:`cut_keys`) and compares all rows

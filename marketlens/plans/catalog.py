@@ -99,7 +99,8 @@ def category_quadrants(t: ShopTables, orders_above: int = 100) -> DataFrame:
     once so the medians and the ranks read it without recomputing the joins;
     the ranks are plain ordered windows.
     """
-    kept = materialize(category_metrics(t).filter(F.col("total_orders") > orders_above))
+    kept = materialize(category_metrics(t).filter(F.col("total_orders") > orders_above)
+                       .select("category", "total_orders", "total_revenue", "avg_review_score", "low_score_pct"))
     quads = median_quadrants(kept, "total_revenue", "avg_review_score")
     return quads.select(
         "category", "total_orders", "total_revenue", "avg_review_score", "low_score_pct",
@@ -115,11 +116,11 @@ def product_leaderboard(t: ShopTables) -> DataFrame:
     distributed value ranking, so the leaderboard scales with the number of
     products without a single-partition window. Ties are never broken.
     """
-    per_product = _delivered_items(t).groupBy("product_id").agg(
+    per_product = materialize(_delivered_items(t).groupBy("product_id").agg(
         F.count_distinct("order_id").cast("long").alias("orders"),
         F.count(F.lit(1)).cast("long").alias("items"),
         F.sum("price").cast(DecimalType(18, 2)).alias("revenue"),
-    )
+    ))
     ranked = add_value_ranks(per_product, "revenue", descending=True, rank_col="revenue_rank",
                              dense_col="revenue_dense_rank", lower_col="_lower", rows_col="_rows")
     percentile = F.when(F.col("_rows") > 1, pct(F.col("_lower"), F.col("_rows") - 1, 1)).otherwise(F.lit(0))

@@ -11,6 +11,7 @@ from pyspark.sql.types import DecimalType
 from marketlens.functions.numeric import exact_mean, pct
 from marketlens.functions.rules import band_values
 from marketlens.functions.time import elapsed_seconds, month_start, whole_days
+from marketlens.operators.funnel import funnel
 from marketlens.operators.facts import delivered_orders, item_value
 from marketlens.sources.tables import ShopTables
 
@@ -103,3 +104,13 @@ def overdue_open_orders(t: ShopTables, as_of: str | None = None) -> DataFrame:
             .agg(F.count_distinct("seller_id").alias("sellers"),
                  F.coalesce(F.sum("value"), F.lit(0)).cast(DecimalType(18, 2)).alias("order_value"))
             .orderBy(F.desc("days_overdue"), "order_id"))
+
+
+def fulfilment_funnel(t: ShopTables, within_days: int = 14) -> DataFrame:
+    """How many orders are paid, shipped and delivered one after the other within
+    ``within_days`` of purchase, where they get stuck and the median time taken."""
+    times = {"purchased": "order_purchase_timestamp", "approved": "order_approved_at",
+             "shipped": "order_delivered_carrier_date", "delivered": "order_delivered_customer_date"}
+    events = t.orders.select("order_id", F.inline(F.array(*[
+        F.struct(F.lit(step).alias("step"), F.col(time).alias("at")) for step, time in times.items()])))
+    return funnel(events, "order_id", "at", "step", list(times), 24 * within_days).withColumnRenamed("users", "orders")

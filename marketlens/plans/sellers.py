@@ -74,7 +74,9 @@ def seller_scorecard(t: ShopTables, min_orders: int = 20) -> DataFrame:
     Ranks come from the distributed value ranking, so the number of sellers
     is not limited by one task.
     """
-    kept = materialize(seller_metrics(t).filter(F.col("total_orders") >= min_orders))
+    kept = materialize(seller_metrics(t).filter(F.col("total_orders") >= min_orders)
+                       .select("seller_id", "total_orders", "total_revenue", "avg_review_score", "avg_delivery_days",
+                               "negative_reviews"))
     ranked = add_value_ranks(kept, "total_revenue", descending=True, dense_col="revenue_rank",
                              lower_col="_lower", rows_col="_rows")
     ranked = add_value_ranks(ranked, "avg_review_score", descending=True,
