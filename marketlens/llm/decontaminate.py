@@ -123,8 +123,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, similarity
     return long if short is None else long.union(short)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` in which :func:`overlaps` finds no benchmark item.
-    Rows without an id are judged together: all go if one holds an item."""
-    found = overlaps(docs, benchmark, **options).select(F.col("doc_id").alias("_found_id")).distinct()
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = SPAN, **options) -> DataFrame:
+    """The rows of ``docs`` in which :func:`overlaps` finds no benchmark item of
+    at least ``least_words`` words. Shorter items are too often plain phrases, such
+    as the name of a city, to drop a document for. Rows without an id are judged
+    together: all go if one holds an item."""
+    found = (overlaps(docs, benchmark, **options).filter(F.col("item_words") >= least_words)
+             .select(F.col("doc_id").alias("_found_id")).distinct())
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found_id")), "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.radix import RadixTree
-from marketlens.llm.text import ROW, SPACE, output, utf8
+from marketlens.llm.text import ROW, broadcast_if_small, output, utf8
 from marketlens.session import materialize
 
 DOCUMENT = pa.schema([(ROW, pa.int64()), ("doc_id", pa.int64()), ("sha256", pa.string()), ("first", pa.int64()),
@@ -90,6 +90,18 @@ def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield output(out, OWNER)
 
 
+def _owned(rows: DataFrame) -> DataFrame:
+    """For rows of a row number, doc_id and text: the row that stays for each
+    (``owner``), its id, the group's size and the text's digest."""
+    texts = rows.select(ROW, F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    stored = materialize(texts.mapInArrow(
+        _collapse, f"{ROW} long, doc_id long, sha256 string, first long, text binary, size long"))
+    owners = (stored.filter(F.col("text").isNotNull()).drop("sha256")
+              .repartition(F.length("text"), F.xxhash64("text"))
+              .mapInArrow(_owners, "first long, owner long, keep_id long, group_size long"))
+    return stored.filter(F.col("text").isNull()).select(ROW, "doc_id", "sha256", "first").join(owners, "first")
+
+
 def exact_copies(docs: DataFrame) -> DataFrame:
     """Which document of each group of equal texts stays.
 
@@ -102,26 +114,18 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     Returns one row per input row: doc_id, keep_id, group_size, kept and
     text_sha256 (of the normalised text).
     """
-    rows = docs.select(F.monotonically_increasing_id().alias(ROW), F.col("doc_id").cast("long"),
-                       utf8("text").alias("text"))
-    stored = materialize(rows.mapInArrow(
-        _collapse, f"{ROW} long, doc_id long, sha256 string, first long, text binary, size long"))
-    owners = (stored.filter(F.col("text").isNotNull()).drop("sha256")
-              .repartition(F.length("text"), F.xxhash64("text"))
-              .mapInArrow(_owners, "first long, owner long, keep_id long, group_size long"))
-    return (stored.filter(F.col("text").isNull()).select(ROW, "doc_id", "sha256", "first").join(owners, "first")
-            .select("doc_id", "keep_id", "group_size", (F.col(ROW) == F.col("owner")).alias("kept"),
-                    F.col("sha256").alias("text_sha256")))
+    return _owned(docs.select(F.monotonically_increasing_id().alias(ROW), "doc_id", "text")).select(
+        "doc_id", "keep_id", "group_size", (F.col(ROW) == F.col("owner")).alias("kept"), F.col("sha256").alias("text_sha256"))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`exact_copies` keeps, with all columns.
+    """The rows of ``docs`` that :func:`exact_copies` keeps, with all columns as
+    they are. Rows that repeat both id and text are one document and leave one row.
 
-    Rows that repeat both id and text are one document and leave one row.
+    Documents are stored once with a row number, by which those that stay are
+    then picked, so no text is moved for it.
     """
-    kept = exact_copies(docs).filter("kept").select(F.col("doc_id").alias("_kept_id"), "text_sha256").distinct()
-    text = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), SPACE, " ").cast("binary"), 256)
-    return (docs.withColumn("_sha256", text)
-            .join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_sha256") == F.col("text_sha256")),
-                  "left_semi")
-            .dropDuplicates(["doc_id", "_sha256"]).drop("_sha256"))
+    stored = materialize(docs.select(F.monotonically_increasing_id().alias(ROW), F.struct(*docs.columns).alias("document")))
+    kept = materialize(_owned(stored.select(ROW, "document.doc_id", "document.text"))
+                       .filter(F.col(ROW) == F.col("owner")).select(ROW))
+    return stored.join(broadcast_if_small(kept), ROW, "left_semi").select("document.*")

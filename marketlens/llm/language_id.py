@@ -175,6 +175,13 @@ def identify(docs: DataFrame, model: LanguageModel, min_similarity: float = 0.05
                         .alias("rejected"))
 
 
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel, **options) -> DataFrame:
+    """The rows of ``docs`` that :func:`identify` doesn't reject, with all columns
+    as they are, whatever their names."""
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return identify(whole, model, **options).filter("NOT rejected").select("document.*")
+
+
 def document_languages(docs: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
     """The language of every document, learned from the labels outside fold
     ``held_out`` of ``folds``: doc_id, held_out, lang_pred, score, rejected."""
