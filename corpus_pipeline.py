@@ -15,28 +15,31 @@ from marketlens.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or unlike every known language."""
-    judged = language_id.identify(docs, language_id.fit(docs))
-    return judged.filter("NOT rejected").select(docs.columns)
+    """Drop documents without a letter or unlike every known language; null and
+    empty texts have none. Without any labelled document all go."""
+    return language_id.drop_unknown_languages(docs, language_id.fit(docs))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts, that with the smallest id;
+    null equals the empty text, and of repeated rows one stays."""
     return exact.drop_exact_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; texts without words are
+    copies of each other."""
     return simhash.drop_near_copies(docs, SHINGLE_WORDS, MAX_BITS)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents that hold a benchmark item of seven words or more."""
     return decontaminate.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out documents until the sources have their target weights."""
+    """Repeat or thin out documents until the sources have their target weights;
+    rows without a source are a source of their own."""
     return mixing.mix(docs)
 
 
