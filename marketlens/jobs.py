@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.funnel import funnel
 from marketlens.plans import (catalog, customer_value, delivery, fulfilment, geography, payments,
-                              quality, retention, revenue, segments, sellers, timelines)
+                              quality, retention, revenue, sales, segments, sellers, timelines)
 from marketlens.session import output_root
 from marketlens.sources import sinks
 from marketlens.sources.catalog import store_tables
@@ -157,6 +157,12 @@ def conversion_funnel(spark: SparkSession, source_dir: str, table: str = "events
     return funnel(spark.read.parquet(table_path(source_dir, table)), entity, time, step, steps, within_hours)
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers, revenue and shipping time by year, nation, segment and brand, with all subtotals."""
+    names = ("lineitem", "orders", "customer", "nation", "part")
+    return sales.sales_cube(*[spark.read.parquet(table_path(source_dir, name)) for name in names])
+
+
 def delivered_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item-grain facts of delivered orders with person, purchase time and gross value."""
     from marketlens.operators.facts import order_lines
