@@ -17,7 +17,7 @@ def segment_value(orders: DataFrame, customers: DataFrame, *, buyer: str, time:
     ``buyer``, ``time`` and ``amount`` name columns of ``orders``; ``customer``
     (its key) and ``segment`` name those of ``customers``. Orders without a buyer
     or time are left out; null and NaN amounts add nothing. Customers without a
-    segment or a customer row count as ``Unknown``. Recency runs to one day after
+    segment or a customer row count as ``Unknown``; repeated customer rows count once. Recency runs to one day after
     the latest order.
     """
     value = F.col(amount).cast("double")
@@ -26,7 +26,7 @@ def segment_value(orders: DataFrame, customers: DataFrame, *, buyer: str, time:
     per_buyer = placed.groupBy("buyer").agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"),
                                             F.min("time").alias("first"), F.max("time").alias("last"))
     anchor = placed.agg(F.max("time") + F.make_dt_interval(F.lit(1))).scalar()
-    segments = customers.select(F.col(customer).alias("customer"), F.col(segment).alias("segment"))
+    segments = customers.groupBy(F.col(customer).alias("customer")).agg(F.min(segment).alias("segment"))
     known = per_buyer.withColumn("anchor", anchor).join(segments, F.col("buyer") == F.col("customer"), "left")
     totals = known.groupBy(F.coalesce("segment", F.lit("Unknown")).alias("segment")).agg(
         F.count("*").alias("customers"), F.sum("orders").alias("orders"),
