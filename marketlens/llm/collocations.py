@@ -112,7 +112,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             found.setdefault(lang, Counter()).update(split_words(text.as_py()))
-        if sum(map(len, found.values())) > 300_000:
+        if sum(map(len, found.values())) > 200_000:
             yield _tally(found)
             found = {}
     yield _tally(found)
@@ -132,14 +132,14 @@ class Numbers:
 
 
 def _number_texts(numbers):
-    """Write texts as word numbers, up to some millions of words in a row."""
+    """Write texts as word numbers, about a million words in a row."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.full(1, BREAK, np.int32)
         parts = [end]
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 parts += [numbers.value.encode(lang, split_words(text.as_py())), end]
-                if len(parts) % 256 == 1 and sum(map(len, parts)) > 2_000_000:
+                if len(parts) % 256 == 1 and sum(map(len, parts)) > 1_000_000:
                     yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(parts).tobytes()], pa.binary())], ["words"])
                     parts = [end]
         yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(parts).tobytes()], pa.binary())], ["words"])
