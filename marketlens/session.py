@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.marketlens.output.dir"
+#: Lets Spark delete a query's shuffle files as soon as the query has ended.
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", app_name: str = "marketlens",
@@ -85,11 +87,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Every call writes a new folder, so nothing of an earlier run is reused
     when the sources have changed, and a lost executor loses no stored rows.
+    Shuffle files of the computation are deleted once the table is written.
     :func:`release_materialized` deletes the folders.
     """
     spark = df.sparkSession
     path = f"{scratch_root(spark)}/marketlens-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(CLEANUP_CONF, "false")
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_CONF, before)
     _STORED.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
