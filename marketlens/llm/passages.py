@@ -32,21 +32,27 @@ FINER = (35, 43, 47, LENGTH)
 NOBODY = (1 << 63) - 1
 
 
-def window_keys(text: bytes, part: int = PART) -> np.ndarray:
-    """For each window of ``LENGTH`` bytes, the smallest hash of its strings of
-    ``part`` bytes; empty for a shorter text."""
-    if len(text) < LENGTH:
-        return np.zeros(0, np.int64)
-    count = len(text) - part + 1
+def string_hashes(text: bytes, length: int) -> np.ndarray:
+    """A 64-bit hash of every string of ``length`` bytes in ``text``, which must
+    not be shorter."""
+    count = len(text) - length + 1
 
     def eight(at: int) -> np.ndarray:
         return np.ndarray(count, "<u8", text, at, (1,))
 
     mixed = eight(0) * np.uint64(0x9E3779B97F4A7C15) + eight(8) * np.uint64(0xC2B2AE3D27D4EB4F)
-    for at in (*range(16, part - 8, 8), part - 8):
+    for at in (*range(16, length - 8, 8), length - 8):
         mixed ^= mixed >> np.uint64(29)
         mixed = (mixed + eight(at)) * np.uint64(0xBF58476D1CE4E5B9)
-    least = mixed ^ (mixed >> np.uint64(32))
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def window_keys(text: bytes, part: int = PART) -> np.ndarray:
+    """For each window of ``LENGTH`` bytes, the smallest hash of its strings of
+    ``part`` bytes; empty for a shorter text."""
+    if len(text) < LENGTH:
+        return np.zeros(0, np.int64)
+    least = string_hashes(text, part)
     width, wanted = 1, LENGTH - part + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -134,31 +140,50 @@ def window_owners(parts: list[bytes], owners: list[int]) -> list[np.ndarray]:
     return [found[a:a + len(p) - LENGTH + 1] for a, p in zip(starts.tolist(), parts)]
 
 
+def with_repeats(parts: list[bytes]) -> list[int]:
+    """Numbers of the segments that hold a window which the list holds again."""
+    ends = np.cumsum([len(p) for p in parts])
+    hashes = string_hashes(b"".join(parts), LENGTH)
+    part_of = np.repeat(np.arange(len(parts)), [len(p) for p in parts])[:len(hashes)]
+    whole = np.arange(len(hashes)) + LENGTH <= ends[part_of]
+    _, which, count = np.unique(hashes[whole], return_inverse=True, return_counts=True)
+    return np.unique(part_of[whole][count[which] > 1]).tolist()
+
+
+def _settle(rows: list[tuple]) -> pa.RecordBatch:
+    """Of the segments of whole keys, those with a window that is repeated: its
+    ``owner`` (the smallest document that holds the segment), and the first and
+    last window that stand in a still smaller document. Only segments that share
+    a window with another one are sorted."""
+    schema = pa.schema([("digest", pa.binary()), ("owner", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
+    _, digests, parts, owners, most = zip(*rows)
+    early: dict[int, tuple[int, int]] = {}
+    mixed = with_repeats(parts)
+    if mixed:
+        for i, found in zip(mixed, window_owners([parts[i] for i in mixed], [owners[i] for i in mixed])):
+            late = np.flatnonzero(found < owners[i])
+            if len(late):
+                early[i] = (int(late[0]), int(late[-1]))
+    kept = [i for i in range(len(rows)) if i in early or most[i] > owners[i]]
+    first, last = ([early.get(i, (None, None))[end] for i in kept] for end in (0, 1))
+    return output({"digest": [digests[i] for i in kept], "owner": [owners[i] for i in kept], "first": first,
+                   "last": last}, schema)
+
+
 def _owned(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Sort the segments of whole keys, about ``size`` bytes at a time. The only
-    segment of a key has no equal windows elsewhere, so it owns its own."""
-    schema = pa.schema([("segment", pa.binary()), ("owners", pa.list_(pa.int64()))])
-    rows = ((key, part, owner) for batch in batches
-            for key, part, owner in zip(*(batch[c].to_pylist() for c in ("key", "segment", "owner"))))
-    parts, owners, out, weight = [], [], {"segment": [], "owners": []}, 0
+    """Settle the segments of whole keys, about ``size`` bytes at a time."""
+    rows = (row for batch in batches
+            for row in zip(*(batch[c].to_pylist() for c in ("key", "digest", "segment", "owner", "most"))))
+    waiting, weight = [], 0
     for _, group in groupby(rows, itemgetter(0)):
-        _, found, whose = zip(*group)
-        if len(found) == 1:
-            out["segment"] += found
-            out["owners"].append([whose[0]] * (len(found[0]) - LENGTH + 1))
-        else:
-            parts += found
-            owners += whose
-        weight += sum(map(len, found))
+        found = list(group)
+        waiting += found
+        weight += sum(len(row[2]) for row in found)
         if weight > size:
-            yield _sorted(parts, owners, out, schema)
-            parts, owners, out, weight = [], [], {"segment": [], "owners": []}, 0
-    yield _sorted(parts, owners, out, schema)
-
-
-def _sorted(parts: list[bytes], owners: list[int], alone: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
-    found = window_owners(parts, owners) if parts else []
-    return output({"segment": alone["segment"] + parts, "owners": alone["owners"] + found}, schema)
+            yield _settle(waiting)
+            waiting, weight = [], 0
+    if waiting:
+        yield _settle(waiting)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,27 +219,34 @@ def remove_repeats(docs: DataFrame, key_bytes: int = 1 << 20) -> DataFrame:
                                    utf8("text").alias("text")))
     keys = (rows.mapInArrow(_document_keys, f"{ROW} long, doc_id long, keys array<long>")
             .select(ROW, F.coalesce("doc_id", F.lit(NOBODY)).alias("owner"), F.explode("keys").alias("key")))
-    keys = materialize(keys)
-    shared = (keys.groupBy("key").agg(F.min("owner").alias("least"), F.max("owner").alias("most"))
-              .filter("least < most").select(F.col("key").alias("_key")))
-    wanted = keys.join(shared, F.col("key") == F.col("_key")).groupBy(F.col(ROW).alias("_row_shared")).agg(
-        F.collect_list("key").alias("shared"))
+    # Keys are cheaper to compute twice than to store.
+    shared = materialize(keys.groupBy("key").agg(F.min("owner").alias("least"), F.max("owner").alias("most"))
+                         .filter("least < most").select(F.col("key").alias("_key")))
+    wanted = materialize(keys.select(ROW, "key").join(shared, F.col("key") == F.col("_key"))
+                         .groupBy(F.col(ROW).alias("_row_shared")).agg(F.collect_list("key").alias("shared")))
+    discard(shared)
     found = materialize(rows.join(wanted, F.col(ROW) == F.col("_row_shared"))
                         .select(ROW, F.coalesce("doc_id", F.lit(NOBODY)).alias("doc_id"), "text", "shared")
                         .mapInArrow(_shared_segments, f"{ROW} long, doc_id long, key long, start long, segment binary"))
-    discard(keys)
-    found = divide_keys(found, key_bytes)
-    owned = materialize(found.groupBy("key", "segment").agg(F.min("doc_id").alias("owner"))
+    discard(wanted)
+    # Half of a SHA-256 stands for a segment wherever its bytes aren't needed.
+    found = divide_keys(found, key_bytes).withColumn("digest", F.substring(F.unhex(F.sha2("segment", 256)), 1, 16))
+    owned = materialize(found.groupBy("key", "digest", "segment")
+                        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most"))
                         .repartition("key").sortWithinPartitions("key")
-                        .mapInArrow(_owned, "segment binary, owners array<long>"))
-    windows = found.join(owned.withColumnRenamed("segment", "_segment"), F.col("segment") == F.col("_segment")).select(
-        ROW, "start", F.filter(F.transform("owners", lambda owner, i: F.when(owner < F.col("doc_id"), i)),
-                               lambda i: i.isNotNull()).alias("late"))
-    # A segment has no more windows than a window has bytes, so its first and last
+                        .mapInArrow(_owned, "digest binary, owner long, first long, last long"))
+    # Every window of a segment is repeated where its owner is another document. A
+    # segment has no more windows than a window has bytes, so its first and last
     # repeated windows cover all between them.
-    runs = (windows.filter(F.size("late") > 0).groupBy(F.col(ROW).alias("_row_runs"))
-            .agg(F.collect_list(F.struct((F.col("start") + F.array_min("late")).alias("first"),
-                                         (F.col("start") + F.array_max("late")).alias("last"))).alias("runs")))
+    later = F.col("doc_id") > F.col("owner")
+    windows = (found.select(ROW, "start", "doc_id", F.length("segment").alias("size"), F.col("digest").alias("_digest"))
+               .join(owned, F.col("digest") == F.col("_digest")).filter(later | F.col("first").isNotNull())
+               .select(ROW, (F.col("start") + F.when(later, 0).otherwise(F.col("first"))).alias("first"),
+                       (F.col("start") + F.when(later, F.col("size") - LENGTH).otherwise(F.col("last"))).alias("last")))
+    runs = materialize(windows.groupBy(F.col(ROW).alias("_row_runs"))
+                       .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
+    discard(found)
+    discard(owned)
     return (rows.join(runs, F.col(ROW) == F.col("_row_runs"), "left").select("doc_id", "text", "runs")
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
