@@ -39,21 +39,23 @@ h3 h4 h5 h6 header hr html legend li main nav ol option p pre section summary ta
 """.split())
 #: Elements that may stand in a head; any other one, and text, ends it.
 HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
-#: Elements that never hold text of an article. Of forms, only one that holds
-#: most of the page's article is kept.
+#: Elements that never hold text of an article.
 DROPPED = frozenset("""
 aside button canvas datalist dialog footer head iframe math menu nav noframes noscript object script select style
 svg template textarea title
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-#: Words in an element's class or id that mark what is not the article.
+#: Words in an element's class or id that hint at what is not the article.
 MARKS = frozenset("""
-ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
-discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination
-popup promo promotion recommended related replies reply respond search share sharing sidebar signup social sponsor
-sponsored subscribe toolbar topbar widget
+ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs consent cookie cookies footer gdpr login
+masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion recommended
+related search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget
 """.split())
+#: Words that mark reader comments, which can be longer than the article.
+COMMENTS = frozenset("comment comments discussion disqus replies reply respond".split())
+#: Words in an element's class or id that hint at the article or what holds it.
+ARTICLES = frozenset("article content entry layout main news page post story wrapper".split())
 MARK_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 MAIN = ("article", "main")
 
@@ -65,36 +67,41 @@ STOP_DENSITY = 0.15
 @dataclass
 class Block:
     """Text between two block boundaries; ``links``: characters inside links;
-    ``forms``: numbers of the forms around it."""
+    ``doubtful``: numbers of the doubtful elements around it."""
 
     text: str
     links: int
     dropped: bool
     main: bool
-    forms: tuple[int, ...]
+    doubtful: tuple[int, ...]
 
 
-def _marked(attributes: list[tuple[str, str | None]]) -> bool:
+def _hidden(attributes: list[tuple[str, str | None]]) -> bool:
     values = {name: value or "" for name, value in attributes}
     if "hidden" in values or values.get("aria-hidden") == "true" or values.get("role", "").lower() in ROLES:
         return True
-    if re.search(r"display\s*:\s*none", values.get("style", "")):
-        return True
-    for name in f"{values.get('class', '')} {values.get('id', '')}".split():
-        words = {w.lower() for w in MARK_WORD.findall(name)}
-        if words & MARKS and not words & {"has", "with", "no", "without"}:
-            return True
-    return False
+    return bool(re.search(r"display\s*:\s*none", values.get("style", "")))
+
+
+def _hints(attributes: list[tuple[str, str | None]]) -> set[str]:
+    """The words in an element's class and id, without those of names like ``has-sidebar``."""
+    names = " ".join(value or "" for name, value in attributes if name in ("class", "id")).split()
+    words = [{w.lower() for w in MARK_WORD.findall(name)} for name in names]
+    return set().union(*(w for w in words if not w & {"has", "with", "no", "without"}))
 
 
 class BlockParser(HTMLParser):
-    """Cuts a page into blocks. Unclosed elements end with their parent."""
+    """Cuts a page into blocks. Unclosed elements end with their parent.
+
+    Forms and elements whose class hints at something else than the article are
+    doubtful: ``holds`` says of each whether it could hold the article, as forms
+    do and elements with a main heading, an article element or a name for one."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # element, dropped, in the article, forms
-        self.n_forms = 0
+        self.open: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # element, dropped, in the article, doubtful
+        self.holds: list[bool] = []
         self.parts: list[str] = []
         self.links = 0
         self.in_link = False
@@ -128,26 +135,30 @@ class BlockParser(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        dropped, main, forms = self._state()
-        if tag == "form":
-            self.n_forms += 1
-            forms = (*forms, self.n_forms)
+        dropped, main, doubtful = self._state()
+        hints = _hints(attrs)
         if tag == "main":
-            dropped, forms = False, ()
+            dropped, doubtful = False, ()
         elif tag not in ("html", "body"):
             outer_header = tag == "header" and not main
-            marked = _marked(attrs)
-            if marked:
+            unwanted = _hidden(attrs) or bool(hints & COMMENTS)
+            if unwanted or hints & MARKS:
                 self.flush()
-            dropped = dropped or tag in DROPPED or outer_header or marked
-        self.open.append((tag, dropped, main or tag in MAIN, forms))
+            dropped = dropped or tag in DROPPED or outer_header or unwanted
+            if not dropped and (tag == "form" or hints & MARKS):
+                doubtful = (*doubtful, len(self.holds))
+                self.holds.append(tag == "form" or bool(hints & ARTICLES))
+            if not dropped and tag in ("article", "h1"):
+                for i in doubtful:
+                    self.holds[i] = True
+        self.open.append((tag, dropped, main or tag in MAIN, doubtful))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.in_link = False
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
-                if tag in BLOCKS or any(x[1] != self._state()[0] for x in self.open[max(0, depth - 1):]):
+                if tag in BLOCKS or any(x[1:] != self._state() for x in self.open[max(0, depth - 1):]):
                     self.flush()
                 del self.open[depth:]
                 return
@@ -190,17 +201,19 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
             for i in range(len(labels))]
 
 
-def drop_forms(blocks: list[Block]) -> None:
-    """Drop the blocks of every form, except one that holds more than half of
-    the text that the first pass takes for the article, such as a form around
-    the whole page."""
-    has_main = any(b.main and not b.dropped for b in blocks)
+def drop_doubtful(blocks: list[Block], holds: list[bool]) -> None:
+    """Drop the blocks of every doubtful element, except one that could hold the
+    article and has more than half of the text that the first pass takes for it,
+    such as a form around the whole page."""
+    for block in blocks:
+        block.dropped = block.dropped or not all(holds[i] for i in block.doubtful)
+    has_main = any(b.main and not b.dropped and not b.doubtful for b in blocks)
     size: Counter = Counter()
     for block in blocks:
         if first_pass(block, has_main):
-            size.update({form: len(block.text) for form in ("page", *block.forms)})
+            size.update({part: len(block.text) for part in ("page", *block.doubtful)})
     for block in blocks:
-        block.dropped = block.dropped or any(2 * size[form] <= size["page"] for form in block.forms)
+        block.dropped = block.dropped or any(2 * size[i] <= size["page"] for i in block.doubtful)
 
 
 def main_text(html: str | None) -> str:
@@ -209,8 +222,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    if parser.n_forms:
-        drop_forms(parser.blocks)
+    drop_doubtful(parser.blocks, parser.holds)
     has_main = any(b.main and not b.dropped for b in parser.blocks)
     labels = second_pass([first_pass(b, has_main) for b in parser.blocks])
     return "\n".join(b.text for b, good in zip(parser.blocks, labels) if good)
