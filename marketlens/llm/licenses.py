@@ -2,7 +2,8 @@
 
 A block is a run of words, somewhat longer than the template and free to cross
 line breaks. It carries a template's label when it holds at least a given part
-of the template's distinct words, in any order, and all that name the license. The join that finds such blocks
+of the template's distinct words, in any order, all that name the license and none
+that names another. Where the template gives a version, the block must too. The join that finds such blocks
 is exact and never compares all pairs: with words in order of their frequency in
 the whole corpus, a block that holds enough of a template must hold one of its
 few rarest words, so only the surroundings of those are looked at.
@@ -20,20 +21,43 @@ from marketlens.session import materialize
 #: Phrases that name a license wherever their words stand in a row.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+GNU_TERMS = "under the terms of the gnu {} license as published by the free software foundation either version {} of the license"
+
 #: Notices and opening sentences by which licenses are recognised.
 TEMPLATES = (
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("apache-2", "licensed under the apache license version 2 0"),
     ("cc-by-nc", "licensed under creative commons attribution noncommercial"),
+    ("cc-by-nc-nd", "licensed under creative commons attribution noncommercial noderivatives"),
+    ("cc-by-nc-sa", "licensed under creative commons attribution noncommercial sharealike"),
+    ("cc-by-sa", "licensed under creative commons attribution sharealike"),
+    ("gpl-2", "licensed under the gnu general public license version 2"),
+    ("gpl-2", GNU_TERMS.format("general public", "2")),
     ("gpl-3", "licensed under the gnu general public license version 3"),
+    ("gpl-3", GNU_TERMS.format("general public", "3")),
+    ("lgpl-2.1", "licensed under the gnu lesser general public license version 2 1"),
+    ("lgpl-2.1", GNU_TERMS.format("lesser general public", "2 1")),
+    ("lgpl-3", "licensed under the gnu lesser general public license version 3"),
+    ("lgpl-3", GNU_TERMS.format("lesser general public", "3")),
+    ("agpl-3", "licensed under the gnu affero general public license version 3"),
+    ("agpl-3", GNU_TERMS.format("affero general public", "3")),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("boost", "distributed under the boost software license version 1 0"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("mpl-2", "subject to the terms of the mozilla public license version 2 0"),
+    ("epl-2", "made available under the terms of the eclipse public license 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
 )
 
 #: Words that tell one license or version from another. A block must hold all of
 #: them that stand in the template.
-NAMES = ("mit", "apache", "noncommercial", "gnu", "mozilla", "2", "3")
+NAMES = ("mit", "apache", "noncommercial", "noderivatives", "sharealike", "gnu", "lesser", "affero", "organization", "boost",
+         "fee", "mozilla", "eclipse", "unencumbered", "2", "3")
+#: Words that a block must not hold unless they stand in the template: they
+#: name a stricter or another license with nearly the same notice.
+OTHERS = ("noncommercial", "noderivatives", "noderivs", "sharealike", "lesser", "library", "affero", "organization")
 #: Words by which a block may be longer than its template.
 SLACK = 16
 
@@ -84,7 +108,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     Words are runs of letters, digits and other characters outside ASCII, in
     lower case. ``phrases`` maps phrases to labels; ``templates`` are pairs of
     label and text, of which a block must hold ``containment`` of the distinct
-    words and all of its ``NAMES``. Needs ``doc_id`` and ``text``; other columns are ignored. Null and
+    words, all of its ``NAMES`` and no other license's (``OTHERS``). Needs ``doc_id`` and ``text``; other columns are ignored. Null and
     empty texts have no words and no license; repeated rows get equal results.
 
     Returns one row per document: doc_id, n_words, n_base (places of phrases),
@@ -97,7 +121,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     # The rarest words of a template: without one of them too few are left.
     prefix = ranked.filter(F.col("place") <= F.col("length") - needed)
     rare = [r["word"] for r in prefix.select("word").distinct().collect()]
-    known = sorted({w for r in ranked.select("words").distinct().collect() for w in r["words"]})
+    known = sorted({*OTHERS, *(w for r in ranked.select("words").distinct().collect() for w in r["words"])})
     reach = max((r["reach"] for r in ranked.select("reach").distinct().collect()), default=1)
     found = docs.select(F.monotonically_increasing_id().alias(ROW), "doc_id", words("text").alias("tokens"))
 
@@ -117,10 +141,12 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     blocks = (stored.select(ROW, F.inline("surroundings")).join(F.broadcast(prefix), "word")
               .filter(F.size(F.array_intersect("near", "words")) >= needed))
     starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("reach") + 1, F.lit(1)))
-    held = F.transform(starts, lambda at: F.array_intersect(F.slice("near", at, F.col("reach")), F.col("words")))
+    held = F.transform(starts, lambda at: F.slice("near", at, F.col("reach")))
     names = F.array_intersect("words", F.array(*map(F.lit, NAMES)))
-    named = F.filter(held, lambda block: F.size(F.array_except(names, block)) == 0)
-    part = F.coalesce(F.array_max(F.transform(named, F.size)), F.lit(0)) / F.col("length")
+    others = F.array_except(F.array(*map(F.lit, OTHERS)), F.col("words"))
+    named = F.filter(held, lambda block: (F.size(F.array_except(names, block)) == 0) & ~F.arrays_overlap(block, others))
+    sizes = F.transform(named, lambda block: F.size(F.array_intersect(block, F.col("words"))))
+    part = F.coalesce(F.array_max(sizes), F.lit(0)) / F.col("length")
     matched = (blocks.withColumn("part", part).filter(F.col("part") >= containment).groupBy(F.col(ROW).alias("_block_row"))
                .agg(F.collect_set("label").alias("similar"), F.max("part").alias("part")))
     base = F.array_distinct(F.col("places.label"))
