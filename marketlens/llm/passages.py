@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 
@@ -156,7 +157,7 @@ def _settle(rows: list[tuple]) -> pa.RecordBatch:
     last window that stand in a still smaller document. Only segments that share
     a window with another one are sorted."""
     schema = pa.schema([("digest", pa.binary()), ("owner", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
-    _, digests, parts, owners, most = zip(*rows)
+    _, parts, owners, most = zip(*rows)
     early: dict[int, tuple[int, int]] = {}
     mixed = with_repeats(parts)
     if mixed:
@@ -166,19 +167,19 @@ def _settle(rows: list[tuple]) -> pa.RecordBatch:
                 early[i] = (int(late[0]), int(late[-1]))
     kept = [i for i in range(len(rows)) if i in early or most[i] > owners[i]]
     first, last = ([early.get(i, (None, None))[end] for i in kept] for end in (0, 1))
-    return output({"digest": [digests[i] for i in kept], "owner": [owners[i] for i in kept], "first": first,
+    return output({"digest": [sha256(parts[i]).digest()[:16] for i in kept], "owner": [owners[i] for i in kept], "first": first,
                    "last": last}, schema)
 
 
 def _owned(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Settle the segments of whole keys, about ``size`` bytes at a time."""
     rows = (row for batch in batches
-            for row in zip(*(batch[c].to_pylist() for c in ("key", "digest", "segment", "owner", "most"))))
+            for row in zip(*(batch[c].to_pylist() for c in ("key", "segment", "owner", "most"))))
     waiting, weight = [], 0
     for _, group in groupby(rows, itemgetter(0)):
         found = list(group)
         waiting += found
-        weight += sum(len(row[2]) for row in found)
+        weight += sum(len(row[1]) for row in found)
         if weight > size:
             yield _settle(waiting)
             waiting, weight = [], 0
@@ -229,17 +230,18 @@ def remove_repeats(docs: DataFrame, key_bytes: int = 1 << 20) -> DataFrame:
                         .select(ROW, F.coalesce("doc_id", F.lit(NOBODY)).alias("doc_id"), "text", "shared")
                         .mapInArrow(_shared_segments, f"{ROW} long, doc_id long, key long, start long, segment binary"))
     discard(wanted)
-    # Half of a SHA-256 stands for a segment wherever its bytes aren't needed.
-    found = divide_keys(found, key_bytes).withColumn("digest", F.substring(F.unhex(F.sha2("segment", 256)), 1, 16))
-    owned = materialize(found.groupBy("key", "digest", "segment")
-                        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most"))
-                        .repartition("key").sortWithinPartitions("key")
+    found = divide_keys(found, key_bytes)
+    # Stored in between, so that the files of the first shuffle go before the second.
+    distinct = materialize(found.groupBy("key", "segment").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most")))
+    owned = materialize(distinct.repartition("key").sortWithinPartitions("key")
                         .mapInArrow(_owned, "digest binary, owner long, first long, last long"))
-    # Every window of a segment is repeated where its owner is another document. A
+    discard(distinct)
+    # Half of a SHA-256 stands for a segment. Every window of a segment is repeated where its owner is another document. A
     # segment has no more windows than a window has bytes, so its first and last
     # repeated windows cover all between them.
     later = F.col("doc_id") > F.col("owner")
-    windows = (found.select(ROW, "start", "doc_id", F.length("segment").alias("size"), F.col("digest").alias("_digest"))
+    windows = (found.select(ROW, "start", "doc_id", F.length("segment").alias("size"),
+                            F.substring(F.unhex(F.sha2("segment", 256)), 1, 16).alias("_digest"))
                .join(owned, F.col("digest") == F.col("_digest")).filter(later | F.col("first").isNotNull())
                .select(ROW, (F.col("start") + F.when(later, 0).otherwise(F.col("first"))).alias("first"),
                        (F.col("start") + F.when(later, F.col("size") - LENGTH).otherwise(F.col("last"))).alias("last")))
