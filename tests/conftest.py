@@ -8,12 +8,12 @@ import math
 import os
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from marketlens.session import build_session
-from marketlens.sources.schemas import TABLE_NAMES
 
 
 def data_root() -> str:
@@ -42,8 +42,8 @@ def scratch_dir():
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for path in sorted(Path(folder).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
