@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import collocations
@@ -72,3 +74,20 @@ def test_trie_reaches_exactly_its_phrases():
     reached = trie.step(trie.step(np.zeros(len(every), np.int32), every[:, 0]), every[:, 1])
     known = dict(zip(map(tuple, pairs.tolist()), states.tolist()))
     assert reached.tolist() == [known.get((a, b), collocations.OTHER) for a, b in every.tolist()]
+
+
+def test_spells_only_phrases_of_frequent_words(spark):
+    common = collocations.Marks.of_words(spark.createDataFrame([("new",), ("york",)], "phrase string"), 2)
+    numbers = collocations.Numbers(["en"], ["new"])
+    count = collocations._count_others(SimpleNamespace(value=numbers), SimpleNamespace(value=common), 2)
+    text = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [b"a new york zebra york new new york"]})
+    assert [(r["phrase"], r["n"]) for b in count(iter([text])) for r in b.to_pylist()] == [("new york", 2), ("york new", 1)]
+
+
+def test_marks_hold_their_phrases_and_few_others(spark):
+    draw = np.random.default_rng(4)
+    words = draw.integers(2, 1 << 31, 20_003).astype(np.int32)
+    first, second = collocations._pack(words, np.arange(0, 20_000, 2), 3)
+    packed = spark.createDataFrame(list(zip(first.tolist(), second.tolist())), "first long, second long")
+    found = collocations.Marks.of_phrases(packed, 10_000).holds(words[:20_002], 3)
+    assert found[::2].all() and found[1::2].mean() < 0.1
