@@ -12,6 +12,7 @@ from marketlens.functions.numeric import pct, round_div
 from marketlens.functions.rules import label_by_rules
 from marketlens.functions.text import name_key
 from marketlens.functions.time import month_start, whole_days
+from marketlens.operators.customers import person_orders
 from marketlens.operators.facts import (category_labels, delivered_orders, item_value,
                                         order_item_totals, review_stats, with_person)
 from marketlens.sources.tables import ShopTables
@@ -36,12 +37,9 @@ def state_scorecard(t: ShopTables) -> DataFrame:
     per-order counts. States are few, so ranks and the revenue share use
     windows over the state rows.
     """
-    orders = delivered_orders(t, with_delivery_date=True).select(
-        "order_id", "customer_id",
-        whole_days(F.col("order_delivered_customer_date"), F.col("order_purchase_timestamp")).alias("days"))
-    rows = (with_person(orders, t, "customer_state")
-            .join(order_item_totals(t), "order_id")
-            .join(review_stats(t), "order_id"))
+    days = whole_days(F.col("order_delivered_customer_date"), F.col("order_purchase_timestamp"))
+    rows = (person_orders(t).filter(F.col("order_delivered_customer_date").isNotNull())
+            .withColumn("days", days).join(review_stats(t), "order_id"))
     w_rows = F.col("item_rows") * F.col("rev_rows")
     per = rows.groupBy(F.col("customer_state").alias("state")).agg(
         F.count_distinct("customer_unique_id").cast("long").alias("customers"),

@@ -16,9 +16,9 @@ from marketlens.sources.tables import ShopTables
 
 def person_purchases(t: ShopTables) -> DataFrame:
     """Delivered orders with a customer record: person, order and time."""
-    return with_person(
-        delivered_orders(t).select("order_id", "customer_id", "order_purchase_timestamp"), t
-    ).select("customer_unique_id", "order_id", "order_purchase_timestamp")
+    orders = t.purchases if t.purchases is not None else with_person(
+        delivered_orders(t).select("order_id", "customer_id", "order_purchase_timestamp"), t)
+    return orders.select("customer_unique_id", "order_id", "order_purchase_timestamp")
 
 
 def cohort_retention(t: ShopTables) -> DataFrame:

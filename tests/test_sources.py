@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.operators import customers
 from marketlens.sources import sinks
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.tables import MissingColumnError, read_table, source_version, table_path
@@ -111,6 +112,14 @@ def test_report_suite_resumes(spark):
     assert revenue == monetary
 
 
+def test_report_suite_joins_orders_to_items_once(spark, monkeypatch):
+    src, built = f"{data_root()}/sf0.001", []
+    totals = customers.order_item_totals
+    monkeypatch.setattr(customers, "order_item_totals", lambda t: built.append(1) or totals(t))
+    assert jobs.run_report_suite(spark, src, f"{fresh()}/suite").count() == len(jobs.CORE_REPORTS)
+    assert len(built) == 1
+
+
 def test_report_suite_follows_changed_tables(spark):
     src, folder = f"{data_root()}/sf0.001", fresh()
     for name in SCHEMAS:
