@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.operators import cube
 from marketlens.operators.cube import dimension_cube
 from marketlens.plans.sales import SALES_CUBE_SQL
 from tests.conftest import data_root
@@ -45,3 +46,14 @@ def test_equals_counting_every_subset(spark):
         want |= {(keep_x + 2 * keep_y, *key, len({w for w, _ in held} - {None}), sum(n for _, n in held))
                  for key, held in groups.items()}
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_dimensions_that_do_not_vary_multiply_no_value(spark):
+    orders = spark.range(100).selectExpr("id AS who", "id % 3 AS year", "id % 5 AS nation", "CAST(NULL AS INT) AS segment")
+    cells = orders.groupBy("who").agg(F.collect_set(F.struct("year", "nation", "segment")).alias("cells"))
+    names = ["year", "nation", "segment"]
+    varying = cells.select("cells", cube._varying(names).alias("varying"))
+    types = dict(zip(orders.columns, (f.dataType for f in orders.schema)))
+    reached = [cube._reached(names, types, chosen) for chosen in range(8)]
+    copies = varying.select(sum((F.coalesce(F.size(r), F.lit(0)) for r in reached), F.lit(0)).alias("copies"))
+    assert {tuple(r) for r in copies.collect()} == {(1,)}
